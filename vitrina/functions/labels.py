@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrina.functions.text import _col
+from vitrina.functions.text import _col, strip_ws
 
 # Fixed date against which ages are computed.
 AGE_REFERENCE_DATE = "2026-03-12"
@@ -41,7 +41,7 @@ def age_bin(age) -> Column:
 
 
 def tourist_type(residency) -> Column:
-    r = F.upper(F.trim(_col(residency)))
+    r = F.upper(strip_ws(residency))
     return (F.when(r.isNull() | (r == ""), "tourist:international")
             .when(r == HOME_COUNTRY, "tourist:domestic")
             .when(r.isin(CROSS_BORDER_COUNTRIES), "tourist:cross_border")

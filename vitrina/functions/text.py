@@ -16,13 +16,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_ws(c) -> Column:
+    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def title_case(c) -> Column:
     """Trim, lower-case, then upper-case the first letter after any non-letter.
 
     ``"L'AQUILA"`` becomes ``"L'Aquila"`` and ``"reggio-emilia"`` becomes
     ``"Reggio-Emilia"``; ``initcap`` would only split at white space.
     """
-    pieces = F.split(F.lower(F.trim(_col(c))), _LETTER_BOUNDARY)
+    pieces = F.split(F.lower(strip_ws(c)), _LETTER_BOUNDARY)
     return F.array_join(
         F.transform(pieces, lambda x: F.concat(F.upper(F.substring(x, 1, 1)), F.substring(x, 2, 1 << 30))),
         "")
@@ -30,12 +35,12 @@ def title_case(c) -> Column:
 
 def is_blank(c) -> Column:
     """True when the value is null or empty after trimming white space."""
-    return _col(c).isNull() | (F.trim(_col(c)) == "")
+    return _col(c).isNull() | (strip_ws(c) == "")
 
 
 def normalise_customer(c) -> Column:
     """Customer key used everywhere: lower-cased and trimmed."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(strip_ws(c))
 
 
 def price_value(c) -> Column:
@@ -45,8 +50,8 @@ def price_value(c) -> Column:
     space, then read as a decimal: '9,29' -> 9.29, '12.50 EUR' -> 12.5,
     '1.299,00' -> null (two dots), '€ 8.80' -> null.
     """
-    text = F.trim(F.regexp_replace(_col(c), ",", "."))
-    first = F.split_part(text, F.lit(" "), F.lit(1))
+    text = strip_ws(F.regexp_replace(_col(c), ",", "."))
+    first = F.try_element_at(F.split(text, r"\s"), F.lit(1))
     numeric = first.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
     return F.when(numeric, first.try_cast("double"))
 

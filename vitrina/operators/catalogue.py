@@ -116,8 +116,8 @@ def catalogue_page(index: DataFrame, images: DataFrame, merchant: str | None = N
     numbered = head.withColumn("position", F.row_number().over(Window.orderBy("merchant", "product_id"))
                                .cast("long"))
     page = numbered.filter(F.col("position") > offset)
-    total = rows.agg(F.count("*").alias("total"))
-    return (page.join(first_image(images), "product_id", "left").crossJoin(F.broadcast(total))
+    total = rows.count()
+    return (page.join(first_image(images), "product_id", "left").withColumn("total", F.lit(total).cast("long"))
             .select("position", "product_id", "merchant", "name", "price", "currency", "url", "first_image",
                     "total"))
 
@@ -192,17 +192,17 @@ def url_slug_word(url: Column) -> Column:
     path = F.when(clean.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"),
                   F.regexp_extract(clean, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(.*)$", 1)).otherwise(clean)
     segments = F.filter(F.split(path, "/"), lambda s: (s != "") & (s != "p"))
-    last = F.element_at(segments, -1)
+    last = F.try_element_at(segments, F.lit(-1))
     return F.when(F.size(segments) > 0, F.lower(F.split_part(last, F.lit("-"), F.lit(1))))
 
 
 def product_category(products: DataFrame) -> DataFrame:
     """Category from the URL slug, else the first list word found in the name."""
-    words = F.element_at(_category_map(), F.col("merchant"))
+    words = F.coalesce(F.try_element_at(_category_map(), F.col("merchant")), F.array().cast("array<string>"))
     slug = url_slug_word(F.col("url"))
     from_slug = F.when(F.array_contains(words, slug), slug)
     lowered = F.lower(F.col("name"))
-    from_name = F.element_at(F.filter(words, lambda w: F.locate(w, lowered) > 0), 1)
+    from_name = F.try_element_at(F.filter(words, lambda w: lowered.contains(w)), F.lit(1))
     category = F.coalesce(from_slug, from_name)
     source = F.when(from_slug.isNotNull(), "slug").when(from_name.isNotNull(), "name")
     return products.select("product_id", "merchant", category.alias("category"), source.alias("source"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.geo import parse_coordinates
 from vitrina.functions.labels import age_bin, age_from_birth, tourist_type
-from vitrina.functions.text import normalise_customer
+from vitrina.functions.text import normalise_customer, strip_ws
 
 CLEAN_LINE_COLUMNS = ["invoice_id", "product_id", "line_num", "customer_id", "store_id", "merchant_id",
                       "description", "qty", "unit_price", "vat_rate", "issued_on"]
@@ -109,7 +109,7 @@ def customer_demographics(customer_info: DataFrame, raw_lines: DataFrame) -> Dat
         normalise_customer("customer_ref").alias("customer_id"), "info_row", "date_of_birth")
     first_info = first_per_key(info, ["customer_id"], [F.col("info_row")])
     dob = F.col("date_of_birth")
-    birth = F.when(dob.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(dob, F.lit("yyyy-MM-dd")))
+    birth = F.when(dob.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(dob, "yyyy-MM-dd"))
     people = first_info.select("customer_id", birth.alias("birth_date"))
 
     countries = (raw_lines
@@ -126,8 +126,8 @@ def customer_demographics(customer_info: DataFrame, raw_lines: DataFrame) -> Dat
         "customer_id",
         age.alias("age"),
         age_bin(age).alias("age_bin"),
-        F.coalesce(F.upper(F.trim("passport")), F.lit("")).alias("nationality"),
-        F.coalesce(F.upper(F.trim("residency_raw")), F.lit("")).alias("residency"),
+        F.coalesce(F.upper(strip_ws("passport")), F.lit("")).alias("nationality"),
+        F.coalesce(F.upper(strip_ws("residency_raw")), F.lit("")).alias("residency"),
         tourist_type(F.col("residency_raw")).alias("tourist_type"))
 
 

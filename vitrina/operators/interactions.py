@@ -82,9 +82,8 @@ def recency_weighted_visits(lines: DataFrame, before_ts=None, decay_days: float
         used = lines.filter(F.col("issued_on").isNotNull())
         pairs = used.groupBy("customer_id", "store_id").agg(
             F.countDistinct("invoice_id").alias("visits"), F.max("issued_on").alias("last_visit"))
-        latest = lines.agg(F.max("issued_on").alias("_reference"))
-        pairs = pairs.crossJoin(F.broadcast(latest))
-        reference = F.col("_reference")
+        latest = lines.agg(F.max("issued_on")).first()[0]
+        reference = ts(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")
     seconds = (F.unix_micros(reference.cast("timestamp")) - F.unix_micros(F.col("last_visit").cast("timestamp"))) / 1e6
     days = F.greatest(seconds / 86400.0, F.lit(0.0))
     return pairs.select("customer_id", "store_id", "visits", "last_visit",
@@ -119,3 +118,36 @@ def temporal_test_cases(lines: DataFrame, split=DEFAULT_SPLIT) -> DataFrame:
     train_sets = train.groupBy("customer_id").agg(F.array_sort(F.collect_list("store_id")).alias("train_stores"))
     new_sets = new.groupBy("customer_id").agg(F.array_sort(F.collect_list("store_id")).alias("new_stores"))
     return train_sets.join(new_sets, "customer_id", "inner")
+
+
+def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``group`` without gathering a group's rows.
+
+    Values are first counted per (group, value) with a map-side partial
+    aggregate, so a hot group reaches the final step as its distinct values
+    only; a running count over them finds the middle one or two values.
+    """
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("_c")))
+    w = Window.partitionBy(group).orderBy(value)
+    total = Window.partitionBy(group)
+    running = counts.select(group, value, "_c",
+                            F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+                            F.sum("_c").over(total).alias("_n"))
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    def covers(pos):
+        return (F.col("_upto") - F.col("_c") < pos) & (F.col("_upto") >= pos)
+
+    return running.groupBy(group).agg(
+        ((F.max(F.when(covers(lo), F.col(value))) + F.max(F.when(covers(hi), F.col(value)))) / 2)
+        .alias("median"))
+
+
+def store_profiles_from_lines(lines: DataFrame) -> DataFrame:
+    """Revenue, invoices, distinct products and exact median unit price per store."""
+    base = lines.groupBy("store_id").agg(
+        F.coalesce(F.sum(line_spend(lines)), F.lit(0.0)).alias("revenue"),
+        F.countDistinct("invoice_id").alias("num_invoices"),
+        F.countDistinct("product_id").alias("num_distinct_products"))
+    median = exact_median(lines, "store_id", "unit_price").withColumnRenamed("median", "median_unit_price")
+    return base.join(median, "store_id", "left")

@@ -92,7 +92,8 @@ def blocked_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: in
     if queries is not None:
         asked = cells.join(queries.select(F.col(row).cast("string").alias("r")).distinct(), "r", "left_semi")
     left = _assign_blocks(asked, "r", "qb", "ib", nb, nb)
-    right = _assign_blocks(cells, "r", "ib", "qb", nb, nb)
+    # Fresh column identities keep the self-cogroup unambiguous.
+    right = _assign_blocks(cells.select(*[F.col(c).alias(c) for c in cells.columns]), "r", "ib", "qb", nb, nb)
 
     def kernel(q: pd.DataFrame, i: pd.DataFrame) -> pd.DataFrame:
         if q.empty or i.empty:

@@ -49,12 +49,13 @@ def build_customer_demographics(spark: SparkSession, data_dir: str, output: str
 def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, lines kept, invoices, customers and store profiles of an import."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.raw("invoice_lines").agg(F.count("*").alias("rows_read"))
+    rows_read = inputs.raw("invoice_lines").count()
     kept = inputs.lines.agg(F.count("*").alias("lines_kept"), F.countDistinct("invoice_id").alias("invoices"),
-                            F.countDistinct("customer_id").alias("customers"))
-    profiles = inputs.profiles.agg(F.count("*").alias("store_profiles"))
-    return raw.crossJoin(kept).crossJoin(profiles).select("rows_read", "lines_kept", "invoices", "customers",
-                                                          "store_profiles")
+                            F.countDistinct("customer_id").alias("customers")).first()
+    store_profiles = inputs.profiles.count()
+    return spark.createDataFrame(
+        [(rows_read, kept["lines_kept"], kept["invoices"], kept["customers"], store_profiles)],
+        "rows_read bigint, lines_kept bigint, invoices bigint, customers bigint, store_profiles bigint")
 
 
 def upsert_products(spark: SparkSession, data_dir: str, output: str | None = None,

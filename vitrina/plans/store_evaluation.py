@@ -231,15 +231,11 @@ def item_cf_evaluation(spark: SparkSession, data_dir: str, output: str | None =
 def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Share of each store model's universe appearing in any of its lists."""
     inputs = Inputs(spark, data_dir)
-    frames = []
+    rows = []
     for model in STORE_MODELS:
-        lists = model_lists(inputs, model, k)
-        recommended = lists.agg(F.countDistinct("store_id").alias("recommended"))
-        universe = model_universe(inputs, model).agg(F.count("*").alias("universe"))
-        frames.append(recommended.crossJoin(universe).select(F.lit(model).alias("model"), "recommended", "universe"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        recommended = model_lists(inputs, model, k).select("store_id").distinct().count()
+        rows.append((model, recommended, model_universe(inputs, model).count()))
+    out = spark.createDataFrame(rows, "model string, recommended bigint, universe bigint")
     return out.select("model", "recommended", "universe",
                       F.when(F.col("universe") > 0, F.col("recommended") / F.col("universe"))
                       .otherwise(0.0).alias("coverage"))
@@ -251,10 +247,10 @@ def recommendation_frequency(spark: SparkSession, data_dir: str, k: int = DEFAUL
     frames = []
     for model in STORE_MODELS:
         kept, _ = model_cases(inputs, model)
-        n = kept.agg(F.count("*").alias("_cases"))
+        n = kept.count()
         freq = metrics.item_frequency(model_lists(inputs, model, k), "customer_id", "store_id")
-        frames.append(freq.crossJoin(n).select(F.lit(model).alias("model"), "store_id", "lists",
-                                               (F.col("lists") / F.col("_cases")).alias("share")))
+        frames.append(freq.select(F.lit(model).alias("model"), "store_id", "lists",
+                                  (F.col("lists") / F.lit(float(n))).alias("share")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

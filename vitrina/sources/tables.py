@@ -80,9 +80,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None):
-    """Read one raw table as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None):
+    """Read one raw table as a file stream with its declared schema.
+
+    The stream watches ``data_dir`` for files named like the table
+    (``name.parquet`` by default); new files dropped there, e.g.
+    ``name-0002.parquet`` with ``file_glob='name*.parquet'``, are picked
+    up by later micro-batches.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", file_glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import catalogue, ingest, interactions
-from vitrina.session import scratch_path
+from vitrina.session import cut_lineage, scratch_path
 from vitrina.sources.tables import read_table
 
 
@@ -25,6 +25,19 @@ class Inputs:
         self.data_dir = data_dir
         self.split = split
 
+    def materialise(self) -> "Inputs":
+        """Write the clean tables and the split's small derived tables once.
+
+        Jobs that evaluate many models read these many times; checkpointing
+        them to the shared checkpoint folder replaces a deep re-derivation
+        from the raw export (and its long lineage) with a plain scan, and
+        survives the loss of executors, unlike a cache.
+        """
+        for name in ("lines", "profiles", "demographics", "products", "images", "catalogue", "cases",
+                     "store_product_train", "customer_store_train"):
+            self.__dict__[name] = cut_lineage(getattr(self, name))
+        return self
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

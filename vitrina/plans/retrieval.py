@@ -78,7 +78,11 @@ def chat_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_product_topk(spark: SparkSession, data_dir: str, k: int = CONTENT_K, seed: int = 42) -> DataFrame:
     """k other catalogue products per product, drawn uniformly and reproducibly."""
-    index = Inputs(spark, data_dir).catalogue.select("product_id")
+    return random_products(Inputs(spark, data_dir).catalogue, k, seed)
+
+
+def random_products(catalogue_index: DataFrame, k: int = CONTENT_K, seed: int = 42) -> DataFrame:
+    index = catalogue_index.select("product_id")
     numbered = index.withColumn("store_index", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("long"))
     n = numbered.count()
     draws = draw_distinct_indices(numbered.select(F.col("product_id").alias("query_id"), F.lit(1).alias("n_extra")),
@@ -90,10 +94,14 @@ def random_product_topk(spark: SparkSession, data_dir: str, k: int = CONTENT_K,
 
 def product_popularity_topk(spark: SparkSession, data_dir: str, k: int = CONTENT_K) -> DataFrame:
     """First k products of the merchant with most products, minus the query itself."""
-    index = Inputs(spark, data_dir).catalogue.select("product_id", "merchant")
+    return popular_products(Inputs(spark, data_dir).catalogue, k)
+
+
+def popular_products(catalogue_index: DataFrame, k: int = CONTENT_K) -> DataFrame:
+    index = catalogue_index.select("product_id", "merchant")
     top = index.groupBy("merchant").count().orderBy(F.col("count").desc(), F.col("merchant")).first()
     if top is None:
-        return spark.createDataFrame([], "query_id string, rank int, product_id string")
+        return index.sparkSession.createDataFrame([], "query_id string, rank int, product_id string")
     # Only the first k + 1 products of that merchant can reach any list.
     head = [r[0] for r in index.filter(F.col("merchant") == top["merchant"]).orderBy("product_id")
             .limit(k + 1).select("product_id").collect()]

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import catalogue, ingest, interactions
+from vitrina.operators import catalogue, ingest, interactions, similarity
 from vitrina.session import cut_lineage, scratch_path
 from vitrina.sources.tables import read_table
 
@@ -25,17 +25,20 @@ class Inputs:
         self.data_dir = data_dir
         self.split = split
 
-    def materialise(self) -> "Inputs":
+    def materialise(self, *names: str) -> "Inputs":
         """Write the clean tables and the split's small derived tables once.
 
         Jobs that evaluate many models read these many times; checkpointing
         them to the shared checkpoint folder replaces a deep re-derivation
         from the raw export (and its long lineage) with a plain scan, and
-        survives the loss of executors, unlike a cache.
+        survives the loss of executors, unlike a cache. ``names`` limits the
+        tables written (all by default); they are written in dependency order.
         """
-        for name in ("lines", "profiles", "demographics", "products", "images", "catalogue", "cases",
-                     "store_product_train", "customer_store_train"):
-            self.__dict__[name] = cut_lineage(getattr(self, name))
+        everything = ("lines", "profiles", "demographics", "products", "images", "catalogue", "cases",
+                      "store_product_train", "customer_store_train", "store_cosine", "store_cosine_customers")
+        for name in everything:
+            if not names or name in names:
+                self.__dict__[name] = cut_lineage(getattr(self, name), name)
         return self
 
     def raw(self, name: str) -> DataFrame:
@@ -96,6 +99,18 @@ class Inputs:
         """Stores of the train customer x store matrix."""
         return self.customer_store_train.select("store_id").distinct()
 
+    @cached_property
+    def store_cosine(self) -> DataFrame:
+        """Store x store cosine by train product quantities."""
+        return similarity.sparse_cosine(self.store_product_train, "store_id", "product_id", "value",
+                                        "store_a", "store_b")
+
+    @cached_property
+    def store_cosine_customers(self) -> DataFrame:
+        """Store x store cosine by train customer visits."""
+        return similarity.sparse_cosine(self.customer_store_train, "store_id", "customer_id", "visits",
+                                        "store_a", "store_b")
+
     # Catalogue -------------------------------------------------------------
     @cached_property
     def fused(self) -> DataFrame:

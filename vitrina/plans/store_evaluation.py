@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import interactions, metrics, store_recs
-from vitrina.operators.similarity import sparse_cosine
 from vitrina.plans.inputs import Inputs, write_json_document
 
 DEFAULT_K = 10
 STORE_MODELS = ["item_cf", "user_cf", "popularity", "demographic"]
+MATERIALISED_FOR_STORE_MODELS = ("lines", "demographics", "cases", "store_product_train", "customer_store_train",
+                                 "store_cosine", "store_cosine_customers")
 
 
 # Matrices and cases -----------------------------------------------------------
@@ -63,11 +64,11 @@ def segment_store_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 # Similarities -------------------------------------------------------------------
 
 def store_cosine_frame(inputs: Inputs) -> DataFrame:
-    return sparse_cosine(inputs.store_product_train, "store_id", "product_id", "value", "store_a", "store_b")
+    return inputs.store_cosine
 
 
 def store_cosine_from_customers_frame(inputs: Inputs) -> DataFrame:
-    return sparse_cosine(inputs.customer_store_train, "store_id", "customer_id", "visits", "store_a", "store_b")
+    return inputs.store_cosine_customers
 
 
 def store_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ def evaluate_store_model(inputs: Inputs, model: str, ks: list[int]) -> DataFrame
 def item_cf_evaluation(spark: SparkSession, data_dir: str, output: str | None = None,
                        k: int = DEFAULT_K) -> DataFrame:
     """How well item-based CF predicts new store visits after the split: one metrics row."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).materialise("lines", "cases", "store_product_train", "store_cosine")
     row = evaluate_store_model(inputs, "item_cf", [k])
     write_json_document(spark, row, output, "item_cf_evaluation")
     return row
@@ -230,7 +231,7 @@ def item_cf_evaluation(spark: SparkSession, data_dir: str, output: str | None =
 
 def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Share of each store model's universe appearing in any of its lists."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).materialise(*MATERIALISED_FOR_STORE_MODELS)
     rows = []
     for model in STORE_MODELS:
         recommended = model_lists(inputs, model, k).select("store_id").distinct().count()
@@ -243,7 +244,7 @@ def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -
 
 def recommendation_frequency(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """How many lists of each store model contain each store, and the share of cases."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).materialise(*MATERIALISED_FOR_STORE_MODELS)
     frames = []
     for model in STORE_MODELS:
         kept, _ = model_cases(inputs, model)

@@ -143,3 +143,12 @@ def test_segment_fallback_uses_first_level_with_twenty_customers(spark):
     segments = store_recs.segment_store_visits(visits, labels)
     chosen = store_recs._chosen_segment(cases, labels, segments, "|").collect()
     assert chosen[0]["level"] == "nat" and chosen[0]["segment"] == "nat:CH"
+
+
+def test_partial_top_selection_breaks_ties_by_column():
+    from vitrina.operators.similarity import _stable_top
+    rng = np.random.default_rng(9)
+    scores = rng.integers(0, 5, size=(50, 300)).astype(float)
+    for k in (1, 7, 40):
+        expected = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        assert (_stable_top(scores, k) == expected).all()

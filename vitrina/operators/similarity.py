@@ -70,9 +70,21 @@ def _assign_blocks(df: DataFrame, key: str, own: str, other: str, n_own: int, n_
 
 
 def _stable_top(scores: np.ndarray, k: int) -> np.ndarray:
-    """Column order of the ``k`` best per row: score descending, column index ascending."""
-    order = np.argsort(-scores, axis=1, kind="stable")
-    return order[:, :k]
+    """Column order of the ``k`` best per row: score descending, column index ascending.
+
+    A partial partition finds each row's k-th best score; only columns at or
+    above it (ties included) are sorted, so rows cost O(n + k log k).
+    """
+    n = scores.shape[1]
+    if k >= n or n <= 64:
+        return np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+    out = np.empty((scores.shape[0], k), dtype=np.int64)
+    for r in range(scores.shape[0]):
+        cand = np.nonzero(scores[r] >= kth[r])[0]
+        order = np.lexsort((cand, -scores[r, cand]))
+        out[r] = cand[order[:k]]
+    return out
 
 
 def blocked_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: int,
@@ -126,13 +138,20 @@ def blocked_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: in
     return best.select(F.col("r").alias(row), "rank", "neighbour_id", "similarity")
 
 
+QUERY_CHUNK = 512
+
+
 def dense_topk(queries: DataFrame, query_id: str, query_vec: str, items: DataFrame, item_id: str,
-               item_vec: str, k: int, exclude_self: bool = False, rows_per_block: int = 4096) -> DataFrame:
+               item_vec: str, k: int, exclude_self: bool = False, rows_per_block: int = 65536) -> DataFrame:
     """Exact top-``k`` items per query by dot product (ties by item id ascending).
 
     ``queries`` and ``items`` carry an id and an ``array<float>`` vector each.
     With ``exclude_self`` an item whose id equals the query id is skipped.
     Output columns: ``query_id``, ``rank``, ``item_id``, ``score``.
+
+    Large blocks keep the replication of each side (the number of blocks of
+    the other side) low; inside a block pair queries are scored in chunks
+    of 512 so the score matrix stays a few hundred megabytes at most.
     """
     q = queries.select(F.col(query_id).cast("string").alias("qid"), F.col(query_vec).alias("qv"))
     i = items.select(F.col(item_id).cast("string").alias("iid"), F.col(item_vec).alias("iv"))
@@ -145,18 +164,23 @@ def dense_topk(queries: DataFrame, query_id: str, query_vec: str, items: DataFra
         if qp.empty or ip.empty:
             return pd.DataFrame({"qid": [], "iid": [], "score": []})
         ip = ip.sort_values("iid", kind="stable")
-        qm = np.stack(qp["qv"].to_numpy()).astype(np.float64)
         im = np.stack(ip["iv"].to_numpy()).astype(np.float64)
-        scores = np.round(qm @ im.T, SCORE_DECIMALS)
-        q_ids = qp["qid"].to_numpy()
         i_ids = ip["iid"].to_numpy()
-        if exclude_self:
-            scores[np.equal.outer(q_ids, i_ids)] = -np.inf
-        top = _stable_top(scores, min(k, len(i_ids)))
-        rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
-        picked = scores[rows, top.ravel()]
-        keep = np.isfinite(picked)
-        return pd.DataFrame({"qid": q_ids[rows][keep], "iid": i_ids[top.ravel()][keep], "score": picked[keep]})
+        parts = []
+        for start in range(0, len(qp), QUERY_CHUNK):
+            chunk = qp.iloc[start:start + QUERY_CHUNK]
+            qm = np.stack(chunk["qv"].to_numpy()).astype(np.float64)
+            scores = np.round(qm @ im.T, SCORE_DECIMALS)
+            q_ids = chunk["qid"].to_numpy()
+            if exclude_self:
+                scores[np.equal.outer(q_ids, i_ids)] = -np.inf
+            top = _stable_top(scores, min(k, len(i_ids)))
+            rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
+            picked = scores[rows, top.ravel()]
+            keep = np.isfinite(picked)
+            parts.append(pd.DataFrame({"qid": q_ids[rows][keep], "iid": i_ids[top.ravel()][keep],
+                                       "score": picked[keep]}))
+        return pd.concat(parts, ignore_index=True)
 
     local = (left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib"))
              .applyInPandas(kernel, "qid string, iid string, score double"))

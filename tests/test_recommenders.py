@@ -152,3 +152,22 @@ def test_partial_top_selection_breaks_ties_by_column():
     for k in (1, 7, 40):
         expected = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         assert (_stable_top(scores, k) == expected).all()
+
+
+def test_threshold_neighbours_equal_the_full_search(spark):
+    from vitrina.operators.similarity import threshold_cosine_topk
+    rng = np.random.default_rng(21)
+    rows = []
+    for c in range(150):
+        # A hot store most customers visit, plus a few others with skewed counts.
+        stores = {"hot"} if rng.random() < 0.8 else set()
+        stores |= {f"s{int(x)}" for x in rng.integers(0, 12, size=int(rng.integers(0, 4)))}
+        for s in stores:
+            rows.append((f"c{c:03d}", s, float(rng.integers(-1, 4)) or 1.0))
+    df = spark.createDataFrame(rows, "customer_id string, store_id string, visits double")
+    full = blocked_cosine_topk(df, "customer_id", "store_id", "visits", 5, rows_per_block=40, positive_only=True)
+    fast = threshold_cosine_topk(df, "customer_id", "store_id", "visits", 5, start_depth=2, growth=2)
+    def key(frame):
+        return sorted((r[0], r[1], r[2], round(r[3], 9)) for r in frame.collect())
+
+    assert key(fast) == key(full)

@@ -1,6 +1,6 @@
 """Similarity between rows of sparse matrices and exact top-k vector search.
 
-Two physical strategies:
+Three physical strategies:
 
 * ``sparse_cosine`` joins a long-form matrix with itself on the shared
   column and sums the products per pair. Spark aggregates partially right
@@ -12,6 +12,12 @@ Two physical strategies:
   local top-k. A final ``row_number`` merges the local lists. No task ever
   holds more than two blocks, and no all-pairs table is materialised, which
   matters when one hot store links millions of customers to each other.
+* ``threshold_cosine_topk`` finds each row's nearest rows exactly by
+  reading only the heads of per-column sorted lists (the threshold
+  algorithm), deepening per query until its top-n is provably settled. It
+  is the default for customer neighbours: its work follows each customer's
+  own few stores, so a store shared by millions of customers costs one sort
+  instead of a quadratic number of scored pairs.
 """
 
 from __future__ import annotations
@@ -186,3 +192,80 @@ def dense_topk(queries: DataFrame, query_id: str, query_vec: str, items: DataFra
              .applyInPandas(kernel, "qid string, iid string, score double"))
     best = top_k_per_group(local, ["qid"], [F.col("score").desc(), F.col("iid")], k)
     return best.select(F.col("qid").alias("query_id"), "rank", F.col("iid").alias("item_id"), "score")
+
+
+def threshold_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: int,
+                          queries: DataFrame | None = None, start_depth: int = 32, growth: int = 4,
+                          tolerance: float = 1e-9) -> DataFrame:
+    """Exact top-``n`` cosine neighbours per row with positive similarity (ties by id).
+
+    Threshold algorithm over per-column sorted lists: every column (e.g.
+    store) ranks its rows (e.g. customers) by normalised value, once. A
+    query reads only the first ``depth`` entries of the lists of its own
+    columns, scores those candidates exactly, and is settled when its n-th
+    best score exceeds the largest score any unread row could still reach
+    (the sum over its columns of its weight times the value at the read
+    depth), or when nothing positive is left unread. Unsettled queries read
+    deeper (``growth`` times) in the next round. A query with one column is
+    settled at depth n + 1, since its list order is its score order.
+
+    The work per query grows with its own columns and the read depth, not
+    with the size of a column, so a column shared by millions of rows (a
+    flagship store) costs one sort, not a quadratic number of pairs.
+    Output columns: ``row``, ``rank``, ``neighbour_id``, ``similarity``.
+    """
+    spark = matrix.sparkSession
+    cells = matrix.select(F.col(row).cast("string").alias("r"), F.col(col).cast("string").alias("c"),
+                          F.col(value).cast("double").alias("v"))
+    norms = cells.groupBy("r").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).filter("norm > 0")
+    unit = cells.filter("v != 0").join(norms, "r").select("r", "c", (F.col("v") / F.col("norm")).alias("b"))
+    desc = Window.partitionBy("c").orderBy(F.col("b").desc(), F.col("r"))
+    asc = Window.partitionBy("c").orderBy(F.col("b"), F.col("r"))
+    from vitrina.session import cut_lineage
+    ranked = cut_lineage(unit.withColumn("pos_desc", F.row_number().over(desc))
+                         .withColumn("pos_asc", F.row_number().over(asc)), "column_lists")
+    asked = ranked if queries is None else ranked.join(
+        queries.select(F.col(row).cast("string").alias("r")).distinct(), "r", "left_semi")
+    entries = asked.select(F.col("r").alias("q"), "c", F.col("b").alias("a"))
+    n_cols = entries.groupBy("q").agg(F.count("*").alias("n_cols"))
+    pending = entries.select("q").distinct()
+    longest = ranked.agg(F.max("pos_desc")).first()[0] or 0
+    settled = []
+    depth = max(start_depth, n + 1)
+    while True:
+        q_entries = entries.join(pending, "q", "left_semi")
+        lists = ranked.select("c", F.col("r").alias("d"), "pos_desc", "pos_asc")
+        reached = F.when(F.col("a") >= 0, F.col("pos_desc")).otherwise(F.col("pos_asc")) <= depth
+        cand = (q_entries.join(lists, "c").filter(reached).filter(F.col("q") != F.col("d"))
+                .select("q", "d").distinct())
+        their = ranked.select(F.col("r").alias("d"), "c", F.col("b").alias("bd"))
+        scores = (cand.join(their, "d").join(q_entries, ["q", "c"])
+                  .groupBy("q", "d").agg(F.round(F.sum(F.col("a") * F.col("bd")), SCORE_DECIMALS).alias("s"))
+                  .filter("s > 0"))
+        best = top_k_per_group(scores, ["q"], [F.col("s").desc(), F.col("d")], n).cache()
+        edge_desc = ranked.filter(F.col("pos_desc") == depth).select("c", F.col("b").alias("edge_desc"))
+        edge_asc = ranked.filter(F.col("pos_asc") == depth).select("c", F.col("b").alias("edge_asc"))
+        bound = (q_entries.join(edge_desc, "c", "left").join(edge_asc, "c", "left")
+                 .select("q", F.greatest(F.lit(0.0), F.coalesce(
+                     F.col("a") * F.when(F.col("a") >= 0, F.col("edge_desc")).otherwise(F.col("edge_asc")),
+                     F.lit(0.0))).alias("part"))
+                 .groupBy("q").agg(F.sum("part").alias("tau")))
+        summary = best.groupBy("q").agg(F.count("*").alias("found"), F.min("s").alias("nth"))
+        status = (pending.join(bound, "q", "left").join(summary, "q", "left").join(n_cols, "q")
+                  .fillna({"tau": 0.0, "found": 0}))
+        done_rule = ((F.col("tau") <= tolerance)
+                     | ((F.col("found") >= n) & (F.col("nth") > F.col("tau") + tolerance))
+                     | (F.col("n_cols") == 1)
+                     | F.lit(depth >= longest))
+        status = cut_lineage(status.withColumn("done", done_rule).select("q", "done"), "neighbour_status")
+        finished = status.filter("done").select("q")
+        settled.append(cut_lineage(best.join(finished, "q", "left_semi"), "neighbours"))
+        best.unpersist()
+        pending = status.filter(~F.col("done")).select("q")
+        if pending.limit(1).count() == 0:
+            break
+        depth *= growth
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("q").alias(row), "rank", F.col("d").alias("neighbour_id"), F.col("s").alias("similarity"))

@@ -73,3 +73,22 @@ def test_approximate_search_recall(spark, sf001):
     scored = approx.join(exact.select("request_id", "product_id", F.col("score").alias("exact")),
                          ["request_id", "product_id"])
     assert scored.filter(F.abs(F.col("score") - F.col("exact")) > 1e-5).count() == 0
+
+
+def test_rule_relevance_gives_the_same_metrics_as_relevant_pairs(spark, sf001):
+    from vitrina.operators import catalogue, metrics
+    from vitrina.plans.retrieval import self_retrieval
+    inputs = Inputs(spark, sf001)
+    index = inputs.catalogue.select("product_id", "embedding")
+    lists = self_retrieval(index, 10)
+    queries = index.select(F.col("product_id").alias("query_id"))
+    categories = catalogue.product_category(inputs.products)
+    pairs = catalogue.relevance_sets(inputs.catalogue, categories).select("query_id", "product_id")
+    by_pairs = metrics.ranking_metrics(lists, pairs, queries, "query_id", "product_id", 10)
+    items, n_rel = catalogue.relevance_rule(inputs.catalogue, categories)
+    by_rule = metrics.metrics_from_hits(catalogue.mark_relevant(lists, items), n_rel, queries, "query_id", 10)
+
+    def key(frame):
+        return sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in frame.collect())
+
+    assert key(by_pairs) == key(by_rule)

@@ -243,6 +243,36 @@ def relevance_sets(index: DataFrame, categories: DataFrame) -> DataFrame:
     return by_cat.unionByName(by_merchant)
 
 
+def relevance_rule(index: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(items with merchant and category, relevant count per query) for rule-based relevance.
+
+    A product is relevant to a query when it is another product of the same
+    merchant and, if the query has a category, of the same category. The
+    counts come from group sizes, so no pair is materialised.
+    """
+    items = index.select("product_id", "merchant").join(categories.select("product_id", "category"),
+                                                        "product_id", "left")
+    by_cat = items.filter(F.col("category").isNotNull()).groupBy("merchant", "category").agg(
+        F.count("*").alias("_n_cat"))
+    by_merchant = items.groupBy("merchant").agg(F.count("*").alias("_n_merchant"))
+    counts = (items.join(by_cat, ["merchant", "category"], "left").join(by_merchant, "merchant")
+              .select(F.col("product_id").alias("query_id"),
+                      (F.when(F.col("category").isNotNull(), F.col("_n_cat")).otherwise(F.col("_n_merchant")) - 1)
+                      .alias("n_rel")))
+    return items, counts.filter(F.col("n_rel") > 0)
+
+
+def mark_relevant(lists: DataFrame, items: DataFrame) -> DataFrame:
+    """Flag each (query_id, rank, product_id) list row with ``_hit`` by the relevance rule."""
+    q = items.select(F.col("product_id").alias("query_id"), F.col("merchant").alias("_qm"),
+                     F.col("category").alias("_qc"))
+    i = items.select("product_id", F.col("merchant").alias("_im"), F.col("category").alias("_ic"))
+    hit = ((F.col("_qm") == F.col("_im")) & (F.col("query_id") != F.col("product_id"))
+           & (F.col("_qc").isNull() | (F.col("_qc") == F.col("_ic"))))
+    return (lists.join(q, "query_id").join(i, "product_id")
+            .select("query_id", "rank", "product_id", F.when(hit, 1).otherwise(0).alias("_hit")))
+
+
 def merchant_counts(stores: DataFrame, products: DataFrame) -> DataFrame:
     s = stores.groupBy("merchant").agg(F.count("*").alias("stores"))
     p = products.groupBy("merchant").agg(F.count("*").alias("products"))

@@ -260,6 +260,7 @@ def random_store_topk(cases: DataFrame, universe: DataFrame, k: int = 10, seed:
     """
     stores = universe.select("store_id").distinct()
     kept = cases_with_store_in(cases, stores, "new_stores").select("customer_id", "train_stores")
+    # Stores are bounded by the domain, so one ordered numbering is cheap.
     indexed = stores.withColumn("store_index", (F.row_number().over(Window.orderBy("store_id")) - 1).cast("long"))
     n_stores = indexed.count()
     draws = draw_distinct_indices(

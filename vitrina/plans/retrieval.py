@@ -82,8 +82,7 @@ def random_product_topk(spark: SparkSession, data_dir: str, k: int = CONTENT_K,
 
 
 def random_products(catalogue_index: DataFrame, k: int = CONTENT_K, seed: int = 42) -> DataFrame:
-    index = catalogue_index.select("product_id")
-    numbered = index.withColumn("store_index", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("long"))
+    numbered = number_in_order(catalogue_index, "product_id").withColumnRenamed("index", "store_index")
     n = numbered.count()
     draws = draw_distinct_indices(numbered.select(F.col("product_id").alias("query_id"), F.lit(1).alias("n_extra")),
                                   "query_id", n, k, seed)
@@ -92,6 +91,13 @@ def random_products(catalogue_index: DataFrame, k: int = CONTENT_K, seed: int =
     return best.select("query_id", "rank", "product_id")
 
 
+def number_in_order(df: DataFrame, key: str) -> DataFrame:
+    """(key, index 0..n-1) in key order, numbered by a distributed sort, not a one-task window."""
+    ordered = df.select(key).distinct().orderBy(key)
+    return ordered.rdd.map(lambda r: r[0]).zipWithIndex().toDF([key, "index"]).select(
+        key, F.col("index").cast("long"))
+
+
 def product_popularity_topk(spark: SparkSession, data_dir: str, k: int = CONTENT_K) -> DataFrame:
     """First k products of the merchant with most products, minus the query itself."""
     return popular_products(Inputs(spark, data_dir).catalogue, k)
@@ -120,10 +126,12 @@ def list_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
                                 n)
 
 
-def content_metrics(lists: DataFrame, queries: DataFrame, relevant: DataFrame, vectors: DataFrame, k: int) -> dict:
+def content_metrics(lists: DataFrame, queries: DataFrame, relevance: tuple[DataFrame, DataFrame], vectors: DataFrame,
+                    k: int) -> dict:
     """Means over all queries of the ranking metrics, plus coverage, diversity, novelty."""
     n = queries.count()
-    per = metrics.ranking_metrics(lists, relevant, queries, "query_id", "product_id", k)
+    items, n_rel = relevance
+    per = metrics.metrics_from_hits(catalogue.mark_relevant(lists, items), n_rel, queries, "query_id", k)
     means = per.agg(*[F.avg(c).alias(c) for c in ("hit_rate", "ndcg", "precision", "recall")]).first()
     cov = metrics.coverage(lists, "product_id", n)
     div = metrics.vector_list_diversity(lists, vectors.select(F.col("product_id").alias("item_id"),
@@ -140,14 +148,14 @@ def embedding_ablation(spark: SparkSession, data_dir: str, output: str | None =
     """Self-retrieval quality of fused, image-only and text-only vectors at k = 10."""
     inputs = Inputs(spark, data_dir)
     index = inputs.catalogue.select("product_id").cache()
-    relevant = catalogue.relevance_sets(inputs.catalogue, catalogue.product_category(inputs.products)).cache()
+    relevance = catalogue.relevance_rule(inputs.catalogue, catalogue.product_category(inputs.products))
     variants = catalogue.embedding_variants(inputs.raw("product_vectors")).join(index, "product_id").cache()
     queries = index.select(F.col("product_id").alias("query_id"))
     rows = []
     for variant in ("fused", "image_only", "text_only"):
         vecs = variants.filter(F.col("variant") == variant).select("product_id", "embedding")
         lists = self_retrieval(vecs, k).cache()
-        m = content_metrics(lists, queries, relevant.select("query_id", "product_id"), vecs, k)
+        m = content_metrics(lists, queries, relevance, vecs, k)
         rows.append((variant, m["hit_rate"], m["ndcg"], m["precision"], m["recall"], m["coverage"],
                      m["diversity"], m["novelty"]))
         lists.unpersist()

@@ -195,7 +195,7 @@ def dense_topk(queries: DataFrame, query_id: str, query_vec: str, items: DataFra
 
 
 def threshold_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: int,
-                          queries: DataFrame | None = None, start_depth: int = 32, growth: int = 4,
+                          queries: DataFrame | None = None, start_depth: int = 128, growth: int = 8,
                           tolerance: float = 1e-9) -> DataFrame:
     """Exact top-``n`` cosine neighbours per row with positive similarity (ties by id).
 
@@ -234,7 +234,9 @@ def threshold_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n:
     depth = max(start_depth, n + 1)
     while True:
         q_entries = entries.join(pending, "q", "left_semi")
-        lists = ranked.select("c", F.col("r").alias("d"), "pos_desc", "pos_asc")
+        # Only list heads are read: cut each column's list to the depth before joining.
+        lists = (ranked.filter((F.col("pos_desc") <= depth) | (F.col("pos_asc") <= depth))
+                 .select("c", F.col("r").alias("d"), "pos_desc", "pos_asc"))
         reached = F.when(F.col("a") >= 0, F.col("pos_desc")).otherwise(F.col("pos_asc")) <= depth
         cand = (q_entries.join(lists, "c").filter(reached).filter(F.col("q") != F.col("d"))
                 .select("q", "d").distinct())

@@ -47,10 +47,6 @@ def index_stores(stores: DataFrame) -> DataFrame:
                            .alias("item_idx"))
 
 
-def _visited_sets(train: DataFrame) -> DataFrame:
-    return train.groupBy("customer_id").agg(F.collect_set("store_id").alias("visited"))
-
-
 def recommend_unvisited(scored: DataFrame, train: DataFrame, k: int) -> DataFrame:
     """Best ``k`` stores per customer outside its visited ones, from (customer_id, store_id, score)."""
     visited = train.select("customer_id", "store_id")
@@ -74,7 +70,7 @@ def train_als(train: DataFrame, rank: int = 64, reg: float = 0.01, iterations: i
     items = index_stores(train)
     data = train.join(users, "customer_id").join(items, "store_id").select("user_idx", "item_idx", "weight")
     # About half a million ratings per block keeps each block's solve in memory.
-    blocks = int(min(500, max(2, math.ceil(data.count() / 500_000))))
+    blocks = int(min(500, max(4, math.ceil(data.count() / 500_000))))
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, implicitPrefs=True, alpha=alpha, seed=seed,
               userCol="user_idx", itemCol="item_idx", ratingCol="weight", nonnegative=False,
               coldStartStrategy="drop", checkpointInterval=10, numUserBlocks=blocks, numItemBlocks=blocks)

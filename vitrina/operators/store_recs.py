@@ -17,7 +17,6 @@ from vitrina.operators.similarity import (SCORE_DECIMALS, _assign_blocks, _stabl
                                           threshold_cosine_topk, top_k_per_group)
 
 SEGMENT_MIN_CUSTOMERS = 20
-SEGMENT_LEVELS = ["full", "nat_age", "nat", "global"]
 
 
 def cases_with_store_in(cases: DataFrame, universe: DataFrame, column: str = "new_stores") -> DataFrame:

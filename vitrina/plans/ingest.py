@@ -39,6 +39,11 @@ def load_store_registry(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(path)
 
 
+def registry_skip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the store registry load drops: first for lacking a merchant, then for lacking coordinates."""
+    return ingest.registry_skip_counts(Inputs(spark, data_dir).raw("store_registry"))
+
+
 def build_customer_demographics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Full refresh of the customer demographics table."""
     inputs = Inputs(spark, data_dir)

@@ -84,8 +84,9 @@ def recency_weighted_visits(lines: DataFrame, before_ts=None, decay_days: float
             F.countDistinct("invoice_id").alias("visits"), F.max("issued_on").alias("last_visit"))
         latest = lines.agg(F.max("issued_on")).first()[0]
         reference = ts(latest) if latest is not None else F.lit(None).cast("timestamp_ntz")
-    seconds = (F.unix_micros(reference.cast("timestamp")) - F.unix_micros(F.col("last_visit").cast("timestamp"))) / 1e6
-    days = F.greatest(seconds / 86400.0, F.lit(0.0))
+    # Difference of zone-less timestamps, independent of the session time zone.
+    micros = F.timestamp_diff("MICROSECOND", F.col("last_visit"), reference)
+    days = F.greatest(micros / 86_400_000_000.0, F.lit(0.0))
     return pairs.select("customer_id", "store_id", "visits", "last_visit",
                         (F.col("visits") * F.exp(-days / F.lit(float(decay_days)))).alias("weight"))
 

@@ -92,3 +92,15 @@ def test_rule_relevance_gives_the_same_metrics_as_relevant_pairs(spark, sf001):
         return sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in frame.collect())
 
     assert key(by_pairs) == key(by_rule)
+
+
+def test_warp_with_several_customer_blocks_still_learns(spark):
+    train, cases = planted(spark)
+    universe = train.select("store_id").distinct()
+    random_hr = hit_rate(spark, store_recs.random_store_topk(cases, universe, 5, seed=1)
+                         .withColumn("score", F.lit(0.0)), cases)
+    cfg = factor.WarpConfig(components=16, learning_rate=0.05, epochs=20, local_epochs=5, users_per_block=50)
+    warp = factor.train_warp(train, cfg)
+    recs = factor.score_stores(warp.user_vectors, warp.item_vectors, cases, train, 5)
+    assert recs.select("customer_id").distinct().count() == cases.count()
+    assert hit_rate(spark, recs, cases) > random_hr + 0.2

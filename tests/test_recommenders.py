@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from vitrina.operators import metrics, store_recs
 from vitrina.operators.similarity import blocked_cosine_topk, dense_topk, sparse_cosine

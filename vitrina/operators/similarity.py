@@ -219,8 +219,11 @@ def threshold_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n:
                           F.col(value).cast("double").alias("v"))
     norms = cells.groupBy("r").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm")).filter("norm > 0")
     unit = cells.filter("v != 0").join(norms, "r").select("r", "c", (F.col("v") / F.col("norm")).alias("b"))
-    desc = Window.partitionBy("c").orderBy(F.col("b").desc(), F.col("r"))
-    asc = Window.partitionBy("c").orderBy(F.col("b"), F.col("r"))
+    # Lists are ordered by the value rounded like the scores, so rows whose
+    # scores tie exactly are listed by id, as the ranking breaks ties.
+    rounded = F.round(F.col("b"), SCORE_DECIMALS)
+    desc = Window.partitionBy("c").orderBy(rounded.desc(), F.col("r"))
+    asc = Window.partitionBy("c").orderBy(rounded, F.col("r"))
     from vitrina.session import cut_lineage
     ranked = cut_lineage(unit.withColumn("pos_desc", F.row_number().over(desc))
                          .withColumn("pos_asc", F.row_number().over(asc)), "column_lists")

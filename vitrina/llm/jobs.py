@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, near_vectors, packing, token_counts, top_products
+from vitrina.llm import bpe, near_vectors, packing, quality, repeated_bytes, repeated_words, token_counts, top_products, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def hash_class(classes: int) -> Column:
+    """A number below ``classes`` from the document's id, to keep some labelled documents aside."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(classes))
+
+
+def judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    """Scores with the documents kept aside marked, and the decision at 0.7."""
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+                         *[c for c in scores.columns if c not in ("doc_id", "score")])
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labelled ones is kept aside to judge the scores by."""
+    held_out = hash_class(3) == 1
+    return judged(toxicity.score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held_out), held_out)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labelled ones is kept aside to judge the scores by."""
+    held_out = hash_class(4) == 2
+    return judged(quality.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held_out), held_out)
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -57,3 +80,15 @@ def pack_pieces(docs: DataFrame) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return pack_pieces(table(spark, data_dir, "documents"))
+
+
+def drop_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document when each passage of 35 words that occurs twice goes everywhere."""
+    kept = repeated_words.remove_repeated_words(table(spark, data_dir, "documents"), 35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 50 bytes that an earlier one holds."""
+    kept = repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents"), 50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

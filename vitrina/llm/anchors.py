@@ -22,7 +22,7 @@ from vitrina.session import cut_lineage
 
 SLICE = 1 << 21  # units hashed at a time
 HELD = 3_000_000  # anchors a task keeps before it hands them on
-SHARD_BYTES = 48 << 20  # of text per shard
+SHARD_BYTES = 24 << 20  # of text per shard
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,6 +96,37 @@ def from_planes(data: bytes, width: int) -> np.ndarray:
     return found.view("<u8").ravel()
 
 
+def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that has rows, and these rows in order."""
+    shard = (mixed(hashes) & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    opens = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0)) if len(order) else []
+    for rows in np.split(order, opens[1:]) if len(order) else ():
+        yield int(shard[rows[0]]), rows
+
+
+def squeezed(docs: DataFrame) -> DataFrame:
+    """The same rows with their texts, the first column, compressed for a shuffle."""
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        compress = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
+        for batch in batches:
+            texts = pa.array([compress(text.as_py().encode()) for text in batch.column(0)], pa.binary())
+            yield pa.RecordBatch.from_arrays([texts, *batch.columns[1:]], names=batch.schema.names)
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in docs.dtypes[1:])
+    return docs.mapInArrow(squeeze, f"text binary, {kinds}")
+
+
+def whole_text(value: pa.Scalar) -> bytes:
+    """A text's bytes, compressed or not."""
+    import zstandard
+
+    found = value.as_py() or b""
+    return found.encode() if isinstance(found, str) else found and zstandard.decompress(found)
+
+
 def packed_units(units: np.ndarray) -> bytes:
     """Bytes as they are; wider units as their dictionary and each one's place there."""
     if units.itemsize == 1:
@@ -117,7 +148,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], windows: Windows, most: int
     for batch in batches:
         for text, *others in zip(*batch.columns):
             rows.append(others)
-            units.append(windows.read((text.as_py() or "").encode() if pa.types.is_string(text.type) else text.as_py() or b""))
+            units.append(windows.read(whole_text(text)))
             total += len(units[-1])
             if total >= most:
                 yield rows, np.concatenate(units), np.array([len(u) for u in units])
@@ -126,10 +157,11 @@ def text_batches(batches: Iterator[pa.RecordBatch], windows: Windows, most: int
         yield rows, np.concatenate(units), np.array([len(u) for u in units])
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(text, key, id): ``key`` tells rows apart by id and text, so that rows with equal ids keep their own texts."""
-    named = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(id_col).cast("long").alias("id"))
-    return named.select("text", F.xxhash64("id", F.col("id").isNull(), "text").alias("key"), "id")
+def keyed(docs: DataFrame, id_col: str, text_col: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(text, key, id, carried columns): ``key`` tells rows apart by id and text, so that rows with equal ids keep their own texts."""
+    named = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.col(id_col).cast("long").alias("id"),
+                        *[F.col(c).alias(f"carried{i}") for i, c in enumerate(carried)])
+    return named.select("text", F.xxhash64("id", F.col("id").isNull(), "text").alias("key"), "id", *named.columns[2:])
 
 
 def shard_count(docs: DataFrame) -> int:
@@ -157,21 +189,17 @@ def repeated_anchors(docs: DataFrame, windows: Windows, shards: int) -> DataFram
             once = np.zeros(len(anchors), bool)
             once[first] = True
             for sure, chosen in ((False, np.flatnonzero(once)), (True, np.flatnonzero(again))):
-                shard = (anchors[chosen] & np.uint64(0xFFFFFF)) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                chosen, bounds = chosen[order], np.searchsorted(shard[order], np.arange(shards + 1))
-                for k, (low, high) in enumerate(zip(bounds, bounds[1:])):
-                    if low < high:
-                        rows = chosen[low:high]
-                        change = np.flatnonzero(np.append(True, keys[rows][1:] != keys[rows][:-1]))
-                        told = b"" if sure else planes(anchors[rows] >> np.uint64(24), 5)
-                        columns = [k], [sure], [told], [planes(starts[rows], 4)], [keys[rows][change].tobytes()], [planes(np.diff(np.append(change, len(rows))), 4)]
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+                for shard, rows in by_shard(anchors[chosen], shards):
+                    rows = chosen[rows]
+                    change = np.flatnonzero(np.append(True, keys[rows][1:] != keys[rows][:-1]))
+                    told = b"" if sure else planes(anchors[rows] >> np.uint64(24), 5)
+                    columns = [shard], [sure], [told], [planes(starts[rows], 4)], [keys[rows][change].tobytes()], [planes(np.diff(np.append(change, len(rows))), 4)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
         for rows, units, sizes in text_batches(batches, windows):
             text, start, _, _, anchor = segments(units, sizes, windows)
             keys = np.array([row[0].as_py() for row in rows], np.int64)
-            held.append((keys[text], start, mixed(anchor)))
+            held.append((keys[text], start, anchor))
             if sum(len(h[0]) for h in held) >= HELD:
                 yield from hand_on()
         if held:
@@ -210,9 +238,8 @@ def covered(docs: DataFrame, windows: Windows, judge: Callable[..., np.ndarray],
     size, anchor, anchor's hash, document order) and returns, unit by unit, if a
     window that starts there repeats.
     """
-    schema = pa.schema([("shard", pa.int32()), ("n", pa.int32()), ("facts", pa.binary()), ("units", pa.binary())])
+    schema = pa.schema([("shard", pa.int32()), ("texts", pa.binary()), ("facts", pa.binary()), ("units", pa.binary())])
     wide = windows.read(b"x").dtype
-    columns = ("key", "order", "start", "size", "anchor", "hash")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -222,20 +249,15 @@ def covered(docs: DataFrame, windows: Windows, judge: Callable[..., np.ndarray],
             text, start, runs, anchor, hashes = segments(units, sizes, windows)
             asked = np.concatenate([(np.int64(i) << 32) + np.array(row[2].values.to_numpy(), np.int64) for i, row in enumerate(rows)])
             chosen = np.flatnonzero(np.isin((text << 32) + start, asked))
-            shard = ((mixed(hashes[chosen]) & np.uint64(0xFFFFFF)) % np.uint64(shards)).astype(np.int64)
-            chosen = chosen[np.argsort(shard, kind="stable")]
-            bounds = np.searchsorted(np.sort(shard), np.arange(shards + 1))
             keys = np.array([row[0].as_py() for row in rows], np.int64)
             order = np.array([np.iinfo(np.int64).max if row[1].as_py() is None else row[1].as_py() for row in rows], np.int64)
             first = (np.cumsum(sizes) - sizes)[text] + start
-            for k, (low, high) in enumerate(zip(bounds, bounds[1:])):
-                if low == high:
-                    continue
-                own = chosen[low:high]
+            for shard, own in by_shard(hashes[chosen], shards):
+                own = chosen[own]
                 size = runs[own] + windows.length - 1
-                facts = np.stack([keys[text[own]], order[text[own]], start[own], size, anchor[own] - start[own], hashes[own].view(np.int64)])
-                held = units[ranges(first[own], size)]
-                fields = [k], [len(own)], [squeeze(b"".join(planes(f, 8) for f in facts))], [squeeze(packed_units(held))]
+                texts, place = np.unique(text[own], return_inverse=True)
+                facts = planes(place, 4), planes(start[own], 4), planes(size, 2), planes(anchor[own] - start[own], 2), planes(hashes[own], 6)
+                fields = [shard], [np.stack([keys[texts], order[texts]]).tobytes()], [squeeze(b"".join(facts))], [squeeze(packed_units(units[ranges(first[own], size)]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(fields, schema.types)], schema=schema)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -244,11 +266,13 @@ def covered(docs: DataFrame, windows: Windows, judge: Callable[..., np.ndarray],
         open_up = zstandard.ZstdDecompressor().decompress
         facts, units = [], []
         for row in table.to_pylist():
-            data, n = open_up(row["facts"]), 8 * row["n"]
-            facts.append(np.stack([from_planes(data[i * n:(i + 1) * n], 8).view(np.int64) for i in range(len(columns))]))
+            data, texts = open_up(row["facts"]), np.frombuffer(row["texts"], np.int64).reshape(2, -1)
+            bounds = np.cumsum([0, 4, 4, 2, 2, 6]) * (len(data) // 18)
+            place, *rest = (from_planes(data[a:b], (b - a) * 18 // len(data)).astype(np.int64) for a, b in zip(bounds, bounds[1:]))
+            facts.append(np.stack([*texts[:, place], *rest]))
             units.append(unpacked_units(open_up(row["units"]), wide))
         key, order, start, size, anchor, hashes = np.concatenate(facts, 1)
-        repeats = judge(np.concatenate(units), size, anchor, hashes.view(np.uint64), order)
+        repeats = judge(np.concatenate(units), size, anchor, hashes, order)
         first = np.cumsum(size) - size
         at = np.flatnonzero(repeats)
         segment = np.searchsorted(first, at, side="right") - 1
@@ -263,8 +287,8 @@ def covered(docs: DataFrame, windows: Windows, judge: Callable[..., np.ndarray],
         pairs = pa.array(np.stack([low, high], 1).ravel().astype(np.int32), pa.int32())
         return pa.table({"key": pa.array(keys[change], pa.int64()), "spans": pa.ListArray.from_arrays(pa.array(2 * np.append(change, len(keys)), pa.int32()), pairs)})
 
-    asked = docs.join(repeated_anchors(docs, windows, shards), "key").select("text", "key", "id", "starts")
-    told = asked.mapInArrow(cut, "shard int, n int, facts binary, units binary")
+    asked = squeezed(docs.select("text", "key", "id")).join(repeated_anchors(docs, windows, shards), "key").select("text", "key", "id", "starts")
+    told = asked.mapInArrow(cut, "shard int, texts binary, facts binary, units binary")
     found = told.groupBy("shard").applyInArrow(compare, "key long, spans array<int>")
     return cut_lineage(found.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeats")
 

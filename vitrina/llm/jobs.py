@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, near_vectors, packing, quality, repeated_bytes, repeated_words, token_counts, top_products, toxicity
+from vitrina.llm import bpe, near_texts, near_vectors, packing, quality, repeated_bytes, repeated_words, token_counts, top_products, toxicity
+
+
+DECISION = 0.7  # least score of a document that counts as toxic, or as good
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,22 +32,23 @@ def hash_class(classes: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(classes))
 
 
-def judged(scores: DataFrame, held_out: Column) -> DataFrame:
-    """Scores with the documents kept aside marked, and the decision at 0.7."""
-    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
-                         *[c for c in scores.columns if c not in ("doc_id", "score")])
+def judged(held_out: Column, *scores: Column) -> list[Column]:
+    """A document's id, whether it was kept aside, its score, and the decision at 0.7."""
+    return [F.col("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores, (F.col("score") >= DECISION).cast("int").alias("predicted")]
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labelled ones is kept aside to judge the scores by."""
-    held_out = hash_class(3) == 1
-    return judged(toxicity.score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held_out), held_out)
+    docs, held_out = table(spark, data_dir, "documents"), hash_class(3) == 1
+    scorer = toxicity.toxicity_scorer(docs, table(spark, data_dir, "labels"), ~held_out)
+    return docs.select("doc_id", scorer(F.col("text")).alias("found")).select("doc_id", "found.*").select(*judged(held_out, F.col("score")), "evidence")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the labelled ones is kept aside to judge the scores by."""
-    held_out = hash_class(4) == 2
-    return judged(quality.score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held_out), held_out)
+    docs, held_out = table(spark, data_dir, "documents"), hash_class(4) == 2
+    scorer = quality.quality_scorer(docs, table(spark, data_dir, "labels"), ~held_out)
+    return docs.select("doc_id", scorer(F.col("text")).alias("score")).select(*judged(held_out, F.col("score")))
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +96,8 @@ def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the strings of 50 bytes that an earlier one holds."""
     kept = repeated_bytes.remove_repeated_bytes(table(spark, data_dir, "documents"), 50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are similar to 75 per cent or more."""
+    return near_texts.near_texts(table(spark, data_dir, "documents"), 75, 5)

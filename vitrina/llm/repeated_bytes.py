@@ -16,8 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, shard_count
-from vitrina.llm.bpe import in_batches
+from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, shard_count, squeezed, whole_text
 
 GRAM = 16
 
@@ -67,30 +66,34 @@ def starts_earlier(length: int, units: np.ndarray, size: np.ndarray, anchor: np.
     return repeats
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept): each text without the bytes that strings from earlier documents cover.
 
     A byte goes if a string of ``length`` bytes over it also starts in a document
     with a smaller id. Strings are judged on the texts as given. ``kept`` holds
     the remaining bytes, ``n_spans`` counts the maximal runs removed. A null
     text is empty, a null id comes after all others, and rows with equal ids do
-    not count as earlier than each other.
+    not count as earlier than each other. Columns named in ``carried`` follow.
     """
     windows = Windows(length, GRAM, read_bytes)
-    rows = keyed(docs, id_col, text_col)
+    rows = keyed(docs, id_col, text_col, carried)
     spans = covered(rows, windows, lambda *segments: starts_earlier(length, *segments), shard_count(rows))
-    schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def kept():
-            for batch in batches:
-                for i, text, found in zip(*batch.columns):
-                    data, gone = text.as_py().encode(), joined_spans(found.as_py())
-                    edges = [0, *(edge for span in gone for edge in span), len(data)]
-                    rest = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                    yield i.as_py(), len(data), len(data) - len(rest), len(gone), rest
-
-        return in_batches(kept(), schema, lambda row: len(row[4]))
-
-    found = rows.join(spans, "key", "left").select("id", "text", "spans")
-    return found.mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+        for batch in batches:
+            sizes, gone, runs, kept = [], [], [], []
+            for text, found in zip(batch.column(0), batch.column(1)):
+                data, spans = whole_text(text), joined_spans(found.as_py())
+                edges = [0, *(edge for span in spans for edge in span), len(data)]
+                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                sizes.append(len(data))
+                gone.append(len(data) - len(kept[-1]))
+                runs.append(len(spans))
+            counts = [pa.array(column, pa.int64()) for column in (sizes, gone, runs)]
+            yield pa.RecordBatch.from_arrays([batch.column(2), *counts, pa.array(kept, pa.binary()), *batch.columns[3:]],
+                                             names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]])
+
+    found = squeezed(rows).join(spans, "key", "left").select("text", "spans", "id", *rows.columns[3:])
+    kinds = "".join(f", {name} {kind}" for name, kind in rows.dtypes[3:])
+    return found.mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary" + kinds).toDF(
+        id_col, "n_bytes", "n_removed", "n_spans", "kept", *carried)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, shard_count
+from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, shard_count, squeezed, whole_text
 from vitrina.llm.bpe import in_batches
 
 GRAM = 8
@@ -150,12 +150,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, id_col: str = "doc_
         def kept():
             for batch in batches:
                 for i, text, found in zip(*batch.columns):
-                    words = text.as_py().encode().split()
+                    words = whole_text(text).split()
                     edges = [0, *(edge for span in joined_spans(found.as_py()) for edge in span), len(words)]
                     rest = [word for a, b in zip(edges[::2], edges[1::2]) for word in words[a:b]]
                     yield i.as_py(), len(words), len(words) - len(rest), b" ".join(rest).decode()
 
         return in_batches(kept(), schema, lambda row: len(row[3]))
 
-    found = rows.join(spans, "key", "left").select("id", "text", "spans")
+    found = squeezed(rows).join(spans, "key", "left").select("id", "text", "spans")
     return found.mapInArrow(keep, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)

@@ -11,9 +11,10 @@ without itself, turns the share of votes into a probability.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.bpe import in_batches
 from vitrina.llm.examples import labelled_sample
+from vitrina.session import cut_lineage
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5)
-ASSOCIATION = 24.0  # least log-likelihood ratio of a term with the label
+LEAST_DOCUMENTS = 3  # that hold a term, for it to tell anything
 PLAIN = 1.0  # rarity of all other words taken together, against which telling ones stand out
 BLOCK = 64
 EVIDENCE = 3
@@ -60,7 +62,9 @@ def uneven_terms(sample: DataFrame) -> list[str]:
 
     a, b, share = F.col("a"), F.col("b"), (F.col("a") + F.col("b")) / (n0 + n1)
     ratio = 2 * (part(a, share * n0) + part(b, share * n1) + part(n0 - a, (1 - share) * n0) + part(n1 - b, (1 - share) * n1))
-    told = {row["term"]: row["ratio"] for row in counts.select("term", ratio.alias("ratio")).where(F.col("ratio") >= ASSOCIATION).collect()}  # of a bounded sample
+    rated = cut_lineage(counts.where(F.col("a") + F.col("b") >= LEAST_DOCUMENTS).select("term", ratio.alias("ratio")), "terms")
+    least = 2 * math.log(max(rated.count(), 1))  # about one term passes by chance, however many there are
+    told = {row["term"]: row["ratio"] for row in rated.where(F.col("ratio") >= least).collect()}  # of a bounded sample
     # A longer term has to tell more than its beginnings do.
     return sorted(t for t, r in told.items() if all(told.get(b, 0) < r for b in terms_of(t.rstrip("-")) if b != t and len(b) <= len(t) + 1 - t.endswith("-")))
 
@@ -209,16 +213,14 @@ class NearestExamples:
         return known
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label_col: str = "toxic", most_examples: int = 20_000,
-                   neighbours: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score, evidence): how likely each document's label is 1, from its whole text, and the nearest examples.
+def toxicity_scorer(docs: DataFrame, labels: DataFrame, usable: Column, label_col: str = "toxic", most_examples: int = 20_000,
+                    neighbours: int = 25, id_col: str = "doc_id", text_col: str = "text") -> Callable[[Column], Column]:
+    """Makes a column (score, evidence) from a column of texts: how likely the label is 1, and the nearest examples.
 
     At most ``most_examples`` labelled documents whose label row is ``usable``
-    become examples. ``evidence`` lists examples as (doc_id, cosine). Texts
-    without any telling term, null and empty ones included, get the rate of such
-    examples and no evidence. Repeated rows each get a score.
+    become examples. ``evidence`` lists examples as (doc_id, cosine). Texts without
+    words, null ones included, get the rate of such examples and no evidence.
     """
-    spark = docs.sparkSession
     sample = labelled_sample(docs, labels, label_col, usable, most_examples, id_col, text_col)
     profiles = Profiles(uneven_terms(sample))
     frequency, total = document_frequencies(docs, profiles, text_col)
@@ -230,12 +232,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label_col
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "profile": found})
 
     known = sample.mapInPandas(profile, "id long, label int, profile array<struct<term int, times int>>").collect()  # bounded sample
-    index = spark.sparkContext.broadcast(NearestExamples([(r["id"], r["label"], tuple(map(tuple, r["profile"]))) for r in known], rarity, neighbours))
+    examples = [(row["id"], row["label"], tuple(map(tuple, row["profile"]))) for row in known]
+    index = docs.sparkSession.sparkContext.broadcast((profiles, NearestExamples(examples, rarity, neighbours)))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [index.value.score(profiles.of(text)) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "score": [s for s, _ in found], "evidence": [[{"doc_id": d, "cosine": c} for d, c in e] for _, e in found]})
+    @F.pandas_udf("score double, evidence array<struct<doc_id long, cosine double>>")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        profiles, nearest = index.value
+        found = [nearest.score(profiles.of(text)) for text in texts]
+        return pd.DataFrame({"score": [s for s, _ in found], "evidence": [[{"doc_id": d, "cosine": c} for d, c in e] for _, e in found]})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInPandas(score, "id long, score double, evidence array<struct<doc_id long, cosine double>>").withColumnRenamed("id", id_col)
+    return score

@@ -29,7 +29,7 @@ from vitrina.llm.components import connected_components
 from vitrina.llm.repeated_words import read_words
 from vitrina.session import cut_lineage
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024  # at least; longer sets have more
 SHARD_SHINGLES = 2_500_000
 COMMON_SHARE = 0.005  # of texts that hold a common shingle
 HELD = 2_000_000  # blocks a task keeps before it hands them on
@@ -89,10 +89,27 @@ def sketch_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
 
 
 def bit_sketch(hashes: np.ndarray) -> bytes:
-    flips = np.bincount((hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """The parity of the hashes at each place, with two to four places for each hash."""
+    bits = max(SKETCH_BITS, 2 << len(hashes).bit_length())
+    flips = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
+def sketches_apart(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Places where each two sketches differ; the longer one is folded, which keeps its parities."""
+    found = np.zeros(len(left), np.int64)
+    sizes = np.array([[len(a), len(b)] for a, b in zip(left, right)]).reshape(-1, 2)
+    for pair in np.unique(sizes, axis=0):
+        rows = np.flatnonzero((sizes == pair).all(1))
+        for some in np.array_split(rows, 1 + len(rows) * int(pair.max()) // (16 << 20)):
+            a, b = (np.frombuffer(b"".join([side[i] for i in some]), np.uint64).reshape(len(some), -1) for side in (left, right))
+            while a.shape[1] != b.shape[1]:
+                a, b = sorted((a, b), key=lambda side: side.shape[1])
+                b = b[:, :b.shape[1] // 2] ^ b[:, b.shape[1] // 2:]
+            found[some] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+    return found
+
+
 def text_sets(rows: DataFrame, words: int) -> DataFrame:
     """(key, id, n, set, sketch) per text, and per task (n, set) of shingles that many of its texts hold, without a key."""
     schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("sketch", pa.binary())])
@@ -165,8 +182,7 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, n, m = (batch.column(i).to_numpy() for i in range(4))
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(len(a), -1) for i in (4, 5))
-            apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            apart = sketches_apart(batch.column(4).to_pylist(), batch.column(5).to_pylist())
             # Sets of n and m that are d apart at least have a similarity of (n + m - d) / (n + m + d) at most.
             keep = 100 * (n + m - apart) >= percent * (n + m + apart)
             yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], schema=schema)

@@ -47,6 +47,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def cells_of(rows: Iterator[pd.DataFrame], budget: float) -> Iterator[pd.DataFrame]:
     """A row for each cell that a vector's range reaches in each block; ``own`` marks the cell it lies in."""
     for batch in rows:
+        batch = batch.astype({"label": object})
         for size, part in batch.groupby(batch["vector"].map(len)):
             turned = unit(np.stack(part["vector"].to_numpy()).astype(float)) @ rotation(size)
             for block, (start, stop) in enumerate(block_bounds(size)):
@@ -59,7 +60,7 @@ def cells_of(rows: Iterator[pd.DataFrame], budget: float) -> Iterator[pd.DataFra
                     new = ~((np.array(corner) == 1) & (high == low)).any(1)  # each cell once
                     found = part[new]
                     names = [f"{size}/{block}/" + ",".join(map(str, c)) for c in cell[new].astype(int).tolist()]
-                    yield found.assign(cell=names, own=(cell == own).all(1)[new])
+                    yield found.assign(cell=np.array(names, object), own=(cell == own).all(1)[new])
 
 
 def links_in_cell(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:

@@ -17,8 +17,8 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces of every kind, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def title_case(c) -> Column:
@@ -68,13 +68,13 @@ def stable_product_id(merchant, url) -> Column:
 
 def collapse_spaces(c) -> Column:
     """White space runs collapsed to one space, then trimmed."""
-    return F.trim(F.regexp_replace(_col(c), r"\s+", " "))
+    return F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
 
 
 def normalise_description(c) -> Column:
     """Lower-case, drop all but letters, digits and white space, squeeze spaces."""
-    kept = F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{N}\s]", "")
-    return F.trim(F.regexp_replace(kept, r"\s+", " "))
+    kept = F.regexp_replace(F.lower(_col(c)), r"(?U)[^\p{L}\p{N}\s]", "")
+    return F.trim(F.regexp_replace(kept, r"(?U)\s+", " "))
 
 
 def unit_tokens(normalised) -> Column:

@@ -34,10 +34,10 @@ from vitrina.session import cut_lineage
 
 
 def index_customers(customers: DataFrame) -> DataFrame:
-    """Dense integer ids 0..n-1 for customers, numbered in a distributed pass."""
-    distinct = customers.select("customer_id").distinct()
+    """Dense integer ids 0..n-1 for customers in id order, written once so that every use sees the same."""
+    distinct = customers.select("customer_id").distinct().orderBy("customer_id")
     indexed = distinct.rdd.map(lambda r: r[0]).zipWithIndex().toDF(["customer_id", "user_idx"])
-    return indexed.select("customer_id", F.col("user_idx").cast("int"))
+    return cut_lineage(indexed.select("customer_id", F.col("user_idx").cast("int")), "customers")
 
 
 def index_stores(stores: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def train_als(train: DataFrame, rank: int = 64, reg: float = 0.01, iterations: i
     items = index_stores(train)
     data = train.join(users, "customer_id").join(items, "store_id").select("user_idx", "item_idx", "weight")
     # About half a million ratings per block keeps each block's solve in memory.
-    blocks = int(min(500, max(4, math.ceil(data.count() / 500_000))))
+    blocks = max(4, math.ceil(data.count() / 500_000))
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, implicitPrefs=True, alpha=alpha, seed=seed,
               userCol="user_idx", itemCol="item_idx", ratingCol="weight", nonnegative=False,
               coldStartStrategy="drop", checkpointInterval=10, numUserBlocks=blocks, numItemBlocks=blocks)
@@ -211,11 +211,13 @@ def _warp_round(params: dict, cfg: WarpConfig, round_no: int):
                             np.add.at(B, f, -cfg.learning_rate * bgrad[ok] / np.sqrt(AB[f]))
         out = [pd.DataFrame({"kind": "user", "idx": u_ids.astype(np.int64), "vec": list(P), "acc": list(AP),
                              "bias": 0.0, "acc_bias": 0.0})]
-        out.append(pd.DataFrame({"kind": "item_feat", "idx": np.arange(len(V), dtype=np.int64), "vec": list(V),
-                                 "acc": list(AV), "bias": B, "acc_bias": AB}))
-        if len(G):
-            out.append(pd.DataFrame({"kind": "user_feat", "idx": np.arange(len(G), dtype=np.int64), "vec": list(G),
-                                     "acc": list(AG), "bias": 0.0, "acc_bias": 0.0}))
+        # Only what this block has changed takes part in the averages.
+        own = np.flatnonzero((AV != av0).any(axis=1) | (AB != ab0))
+        out.append(pd.DataFrame({"kind": "item_feat", "idx": own, "vec": list(V[own]), "acc": list(AV[own]),
+                                 "bias": B[own], "acc_bias": AB[own]}))
+        own = np.flatnonzero((AG != ag0).any(axis=1))
+        out.append(pd.DataFrame({"kind": "user_feat", "idx": own, "vec": list(G[own]), "acc": list(AG[own]),
+                                 "bias": 0.0, "acc_bias": 0.0}))
         return pd.concat(out, ignore_index=True)
 
     return run
@@ -278,9 +280,6 @@ def train_warp(train: DataFrame, cfg: WarpConfig, store_features: DataFrame | No
     pairs = cut_lineage(pairs)
 
     user_state = spark.createDataFrame([], "user_idx int, user_vec array<double>")
-    # With a single block there is nothing to average, so all epochs run in one round.
-    if n_block == 1:
-        cfg = WarpConfig(**{**cfg.__dict__, "local_epochs": cfg.epochs})
     rounds = max(1, math.ceil(cfg.epochs / cfg.local_epochs))
     for round_no in range(rounds):
         local_cfg = WarpConfig(**{**cfg.__dict__,
@@ -291,15 +290,16 @@ def train_warp(train: DataFrame, cfg: WarpConfig, store_features: DataFrame | No
         result = cut_lineage(result)
         user_state = result.filter(F.col("kind") == "user").select(F.col("idx").cast("int").alias("user_idx"),
                                                                     F.col("vec").alias("user_vec"))
-        # Average the shared parameters over blocks; they are bounded by the store and feature counts.
+        # Each shared vector is averaged over the blocks that changed it, on the executors; one per store
+        # or feature comes back.
+        def mean(column: str):
+            return F.array(*[F.avg(F.col(column)[i]) for i in range(dim)]).alias(column)
+
         shared = (result.filter(F.col("kind") != "user").groupBy("kind", "idx")
-                  .agg(F.count("*").alias("n"),
-                       F.collect_list("vec").alias("vecs"), F.collect_list("acc").alias("accs"),
-                       F.avg("bias").alias("bias"), F.avg("acc_bias").alias("acc_bias"))
+                  .agg(mean("vec"), mean("acc"), F.avg("bias").alias("bias"), F.avg("acc_bias").alias("acc_bias"))
                   .collect())
         for r in shared:
-            vec = np.mean(np.asarray(r["vecs"], dtype=np.float64), axis=0)
-            acc = np.mean(np.asarray(r["accs"], dtype=np.float64), axis=0)
+            vec, acc = np.asarray(r["vec"]), np.asarray(r["acc"])
             if r["kind"] == "item_feat":
                 params["V"][r["idx"]] = vec
                 params["AV"][r["idx"]] = acc

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.text import price_value
 from vitrina.operators import catalogue
 from vitrina.plans.inputs import Inputs, write_parquet
-from vitrina.session import scratch_path
+from vitrina.session import path_exists, scratch_path
 
 
 def valid_catalogue_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,25 +30,26 @@ def build_catalogue_index(spark: SparkSession, data_dir: str, index_path: str |
                           force: bool = False) -> DataFrame:
     """Append valid, not yet indexed products with fused vectors to the index.
 
-    ``index_path`` names the index table; without it a fresh one is made.
-    The new version is written beside the old one and then read back, so a
-    failed run never leaves a half-written index.
+    ``index_path`` names the index table; without it a fresh one is made. Every
+    run writes a whole new version beside the old ones, and readers take the
+    newest (``stored_index``), so a failed run never leaves a half-written index.
     """
     inputs = Inputs(spark, data_dir)
     valid = catalogue.valid_products(inputs.products, inputs.images)
-    existing = None
-    if index_path is not None and _exists(spark, index_path) and not force:
-        existing = spark.read.parquet(index_path)
+    stored = index_path is not None and path_exists(spark, index_path)
+    existing = stored_index(spark, index_path) if stored and not force else None
     result = catalogue.build_catalogue_index(valid, inputs.fused, existing, force)
-    path = write_parquet(spark, result, None, "catalogue_index")
-    return spark.read.parquet(path)
+    if index_path is None:
+        return spark.read.parquet(write_parquet(spark, result, None, "catalogue_index"))
+    version = spark.read.parquet(index_path).agg(F.max("version")).first()[0] + 1 if stored else 1
+    result.write.parquet(f"{index_path}/version={version}")
+    return stored_index(spark, index_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def stored_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The newest version of an index table that ``build_catalogue_index`` keeps."""
+    versions = spark.read.parquet(index_path)
+    return versions.where(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
 
 
 def catalogue_page(spark: SparkSession, data_dir: str, merchant: str | None = None, offset: int = 0,

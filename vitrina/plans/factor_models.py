@@ -111,9 +111,9 @@ def factor_live_for(inputs: Inputs, customers: DataFrame, k: int = LIVE_K) -> Da
     model = factor.train_warp(train, factor.WarpConfig(components=size, learning_rate=rate, epochs=epochs))
     n_stores = model.item_vectors.count()
     asked = customers.select("customer_id").distinct()
-    scored = factor.score_stores(model.user_vectors, model.item_vectors, asked, train, n_stores)
+    visited = inputs.lines.select("customer_id", "store_id").distinct()  # on undated lines too, which training leaves out
+    scored = factor.score_stores(model.user_vectors, model.item_vectors, asked, visited, n_stores)
     scaled = factor.min_max_scaled(scored).select("customer_id", "store_id", "score")
-    visited = inputs.lines.select("customer_id", "store_id").distinct()
     taken = visited.join(store_recs.store_keys(inputs.profiles).filter(F.col("named_key").isNotNull()),
                          "store_id").select("customer_id", "named_key")
     return store_recs.dedup_by_store_key(scaled, "customer_id", inputs.profiles, k, taken=taken)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import ingest
 from vitrina.plans.inputs import Inputs, write_parquet, write_report
+from vitrina.session import path_exists
 
 
 def load_invoice_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,6 +77,8 @@ def register_product_images(spark: SparkSession, data_dir: str, output: str | No
                             registered: DataFrame | None = None) -> DataFrame:
     """Image rows with local paths; already registered rows stay untouched."""
     inputs = Inputs(spark, data_dir)
+    if registered is None and output is not None and path_exists(spark, output):
+        registered = spark.read.parquet(output)
     fresh = ingest.register_new_images(inputs.images, registered)
     path = write_parquet(spark, fresh, output, "product_images", mode="append")
     return spark.read.parquet(path)

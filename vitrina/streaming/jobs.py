@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from vitrina.functions.text import strip_ws
 from vitrina.operators.ingest import CLEAN_LINE_COLUMNS, clean_invoice_lines
 from vitrina.operators.pages import new_product_pages
-from vitrina.streaming.sinks import read_batches, run_to_completion, write_batch
+from vitrina.streaming.sinks import read_batches, run_of, run_to_completion, write_batch
 
 CLEAN_LINES_SCHEMA = ("invoice_id string, product_id string, line_num int, customer_id string, store_id string, "
                       "merchant_id string, description string, qty double, unit_price double, vat_rate double, "
@@ -34,12 +34,14 @@ def ingest_invoice_lines(spark: SparkSession, stream: DataFrame, output: str, ch
     written by an earlier batch is skipped. Rows written by the batch being
     replayed are not consulted, so a replay reproduces the same folder.
     """
+    run = run_of(spark, output, checkpoint)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         first = clean_invoice_lines(batch)
-        earlier = read_batches(spark, output, CLEAN_LINES_SCHEMA, before_batch=batch_id)
+        earlier = read_batches(spark, output, CLEAN_LINES_SCHEMA, before=(run, batch_id))
         if earlier is not None:
             first = first.join(earlier.select(*KEY), KEY, "left_anti")
-        write_batch(first.select(*CLEAN_LINE_COLUMNS), output, batch_id)
+        write_batch(first.select(*CLEAN_LINE_COLUMNS), output, run, batch_id)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -60,9 +62,11 @@ PAGE_IMPORT_SCHEMA = "merchant string, url string, product_id string, page_id bi
 
 def import_new_pages(spark: SparkSession, stream: DataFrame, known: DataFrame, output: str, checkpoint: str) -> None:
     """Record, per batch, the latest fetch of each product page not yet in the catalogue."""
+    run = run_of(spark, output, checkpoint)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = new_product_pages(batch, known).select("merchant", "url", "product_id", "page_id", "fetched_at")
-        write_batch(fresh, output, batch_id)
+        write_batch(fresh, output, run, batch_id)
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -154,8 +158,10 @@ def maintain_favourites(spark: SparkSession, stream: DataFrame, output: str, che
                .applyInPandasWithState(_favourite_update, FAVORITE_OUTPUT_SCHEMA, FAVORITE_STATE_SCHEMA, "update",
                                        GroupStateTimeout.NoTimeout))
 
+    run = run_of(spark, output, checkpoint)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        write_batch(batch, output, run, batch_id)
 
     query = (updates.writeStream.outputMode("update").foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -167,6 +173,6 @@ def current_favourites(spark: SparkSession, output: str) -> DataFrame:
     rows = read_batches(spark, output, FAVORITE_OUTPUT_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], "session_id string, product_id string, added_at timestamp_ntz")
-    w = Window.partitionBy("session_id", "product_id").orderBy(F.col("batch_id").desc())
+    w = Window.partitionBy("session_id", "product_id").orderBy(F.col("run").desc(), F.col("batch_id").desc())
     latest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     return latest.filter("is_favourite").select("session_id", "product_id", "added_at")

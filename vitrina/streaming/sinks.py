@@ -1,6 +1,9 @@
 """Exactly-once file sinks for micro-batch streams.
 
-Each micro-batch is written to its own folder ``batch_id=N`` with overwrite.
+Each micro-batch is written to its own folder ``run=R/batch_id=N`` with
+overwrite. A run is all that one checkpoint has seen; a new checkpoint over the
+same output gets the next run, so its batches, which count from 0 again, never
+meet older ones.
 Spark re-runs a batch with the same id after a failure or restart, so a
 replay rewrites the same folder instead of adding rows: together with the
 offsets kept in the checkpoint this gives exactly-once output on plain
@@ -9,40 +12,42 @@ files, without a transactional table format.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_folder(output: str, batch_id: int) -> str:
-    return os.path.join(output, f"batch_id={batch_id}")
+def run_of(spark: SparkSession, output: str, checkpoint: str) -> str:
+    """The name of the checkpoint's run in ``output``: its number, then a digest of the checkpoint's path."""
+    digest = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    runs = _runs(spark, output)
+    return next((run for run in runs if run.endswith(digest)), f"{len(runs) + 1:06d}-{digest}")
 
 
-def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+def write_batch(df: DataFrame, output: str, run: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(output, f"run={run}", f"batch_id={batch_id}"))
 
 
-def read_batches(spark: SparkSession, output: str, schema: str | None = None, before_batch: int | None = None):
-    """All rows written so far (optionally only by batches before ``before_batch``)."""
-    if not _exists(spark, output):
+def read_batches(spark: SparkSession, output: str, schema: str | None = None, before: tuple[str, int] | None = None):
+    """All rows written so far; with ``before`` (run, batch) without that run's rows from that batch on."""
+    if not _runs(spark, output):
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema + ", batch_id bigint")
+        reader = reader.schema(schema + ", run string, batch_id bigint")
     df = reader.parquet(output)
-    if before_batch is not None:
-        df = df.filter(F.col("batch_id") < before_batch)
+    if before is not None:
+        df = df.filter((F.col("run") != before[0]) | (F.col("batch_id") < before[1]))
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(hpath))
+def _runs(spark: SparkSession, output: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(name.removeprefix("run=") for name in names if name.startswith("run="))
 
 
 def run_to_completion(query) -> None:

@@ -9,38 +9,54 @@ that ends there.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, shard_count, squeezed, whole_text
+from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, mixed, shard_count, squeezed, whole_text
 from vitrina.llm.bpe import in_batches
 
 GRAM = 8
 REFERENCE_WORDS = 100_000  # in one automaton
 
 
-class WordHashes(dict):
-    """Words to 64-bit hashes, the same on every machine."""
+FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among 64-bit numbers
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+PIECE = 1 << 18  # bytes hashed at a time, up to the next space
 
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
 
-        if len(self) >= 600_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+@lru_cache(1)
+def byte_values() -> np.ndarray:
+    """A random number per byte, and 0 for white space."""
+    values = np.random.default_rng(3).integers(1, 1 << 64, 256, np.uint64)
+    values[[9, 10, 11, 12, 13, 32]] = 0
+    return values
 
 
-_HASHES = WordHashes()
+@lru_cache(4)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The factor's powers from 0 on, and their inverses."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size, base, np.uint64)), dtype=np.uint64) for base in (FACTOR, pow(FACTOR, -1, 1 << 64)))
 
 
 def read_words(text: bytes) -> np.ndarray:
-    """Hashes of a text's words, which stand between ASCII white space."""
-    words = text.split()
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    """Hashes of a text's words, which stand between ASCII white space; the same on every machine."""
+    found, low = [np.zeros(0, np.uint64)], 0
+    while low < len(text):
+        gap = SPACE.search(text, low + PIECE) if low + PIECE < len(text) else None
+        high = gap.end() if gap else len(text)
+        values = byte_values()[np.frombuffer(text, np.uint8, high - low, low)]
+        forth, back = powers(1 << max(high - low, PIECE).bit_length())
+        edges = np.flatnonzero(np.diff(values != 0, prepend=False, append=False))
+        with np.errstate(over="ignore"):
+            sums = np.append(np.uint64(0), np.cumsum(values * forth[:len(values)], dtype=np.uint64))[edges]
+            found.append(mixed((sums[1::2] - sums[::2]) * back[edges[::2]]))
+        low = high
+    return np.concatenate(found)
 
 
 class SuffixAutomaton:

@@ -121,6 +121,19 @@ def test_near_texts_find_every_link(spark, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_linked_sets_share_a_key():
+    """Of sets from 1 to 300 shingles, the least similar ones that still link, with some shingles common."""
+    draw = np.random.default_rng(4)
+    for size in [*range(1, 60), 100, 200, 300] * 5:
+        pool = draw.integers(0, 1 << 64, 2 * size + 2, np.uint64)
+        gone = draw.integers(0, size // 7 + 1)
+        added = (100 * (size - gone) - 75 * size) // 75  # as many as a similarity of 0.75 allows
+        left, right = np.unique(pool[:size]), np.unique(pool[gone:size + added])
+        common = np.sort(draw.choice(pool, size // 2, replace=False))
+        keys = [near_texts.sketch_keys(side, common, 75) for side in (left, right)]
+        assert np.isin(*keys).any()
+
+
 def test_scores_separate_documents_kept_aside(spark):
     """Insults and symbol noise are put into random text for the test."""
     draw = random.Random(2)

@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.anchors import by_shard, from_planes, gram_hashes, keyed, mixed, planes, squeezed, whole_text
+from vitrina.llm.anchors import by_shard, from_planes, gram_hashes, keyed, mixed, planes, ranges, squeezed, whole_text
 from vitrina.llm.components import connected_components
 from vitrina.llm.repeated_words import read_words
 from vitrina.session import cut_lineage
 
 SKETCH_BITS = 1024  # at least; longer sets have more
+SHORT_LONGS = 8  # of 64 bits each, in the short form of a sketch that meets others inside a block
 SHARD_SHINGLES = 2_500_000
-COMMON_SHARE = 0.005  # of texts that hold a common shingle
+COMMON_SHARE = 0.001  # of texts that hold a common shingle
 HELD = 2_000_000  # blocks a task keeps before it hands them on
 
 
@@ -60,31 +61,31 @@ def most_apart(band: int, percent: int) -> int:
     return (small + small * 100 // percent) * (100 - percent) // (100 + percent)
 
 
-def blocks_of(hashes: np.ndarray, band: int, apart: int, channel: int) -> tuple[np.ndarray, int]:
-    """Keys of the sketch's blocks that are not empty, and the number of blocks."""
-    count = apart + apart // 3 + 4
+def first_blocks(hashes: np.ndarray, common: np.ndarray, count: int, apart: int, salt: int) -> np.ndarray:
+    """Keys of ``apart`` + 1 of the sketch's ``count`` blocks, or of all that are not empty.
+
+    Blocks of common shingles alone come last, the others in the order of their
+    hashes. Equal blocks so have the same place in the order of all blocks. Two
+    sets with at most ``apart`` blocks that differ then share one of these keys,
+    unless both have no more blocks than that.
+    """
     block = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)  # grows with the hash
-    opens = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(hashes) else np.zeros(0, int)
-    parity = np.bitwise_xor.reduceat(hashes, opens) if len(opens) else hashes
-    return mixed(parity ^ mixed(block[opens] + np.uint64((band * 2 + channel) << 40))), count
+    opens = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+    chosen = np.argsort(np.logical_and.reduceat(common, opens), kind="stable")[:apart + 1]
+    return mixed(np.bitwise_xor.reduceat(hashes, opens)[chosen] ^ mixed(block[opens[chosen]] + np.uint64(salt << 40)))
 
 
 def sketch_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Keys such that any two linked sets share one."""
-    rare = hashes[~np.isin(hashes, common, assume_unique=True)] if len(common) else hashes
+    """Keys such that any two linked sets share one; ``common`` are sorted hashes."""
+    usual = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes if len(common) else np.zeros(len(hashes), bool)
     home = int(np.searchsorted(size_bands(percent), len(hashes), side="right")) - 1
     found = []
     with np.errstate(over="ignore"):
         for band in {home, max(home - 1, 0)}:
             apart = most_apart(band, percent)
-            keys, _ = blocks_of(rare, band, apart, 0)
-            found.append(keys)
-            if len(keys) > apart:  # of these at least one agrees in any linked set
-                continue
-            keys, count = blocks_of(hashes, band, apart, 1)
-            found.append(keys)
-            if len(keys) <= apart:  # then two linked sets may agree in empty blocks only
-                found.append(mixed(np.array([(band << 40) + 7], np.uint64)))
+            found.append(first_blocks(hashes, usual, 2 * apart + 8, apart, band * 2))
+            if len(found[-1]) <= apart:  # two such sets may have no block in common, but have a shingle
+                found.append(first_blocks(hashes, usual, 1 << 31, apart, band * 2 + 1))
     return np.concatenate(found)
 
 
@@ -95,6 +96,11 @@ def bit_sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
+def short_sketch(sketch: bytes) -> list[int]:
+    """The sketch folded until it has ``SHORT_LONGS`` numbers, which keeps its parities."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.int64).reshape(-1, SHORT_LONGS), 0).tolist()
+
+
 def sketches_apart(left: list[bytes], right: list[bytes]) -> np.ndarray:
     """Places where each two sketches differ; the longer one is folded, which keeps its parities."""
     found = np.zeros(len(left), np.int64)
@@ -111,8 +117,8 @@ def sketches_apart(left: list[bytes], right: list[bytes]) -> np.ndarray:
 
 
 def text_sets(rows: DataFrame, words: int) -> DataFrame:
-    """(key, id, n, set, sketch) per text, and per task (n, set) of shingles that many of its texts hold, without a key."""
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("sketch", pa.binary())])
+    """(key, id, n, set, sketch, short) per text, and per task (n, set) of shingles that many of its texts hold, without a key."""
+    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("sketch", pa.binary()), ("short", pa.list_(pa.int64()))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,20 +126,21 @@ def text_sets(rows: DataFrame, words: int) -> DataFrame:
             for text, key, i in zip(*batch.columns):
                 hashes = shingles(whole_text(text), words)
                 own = int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True) if len(hashes) else None
-                found.append((key.as_py(), i.as_py(), len(hashes), own, bit_sketch(hashes) if len(hashes) else None))
+                sketch = bit_sketch(hashes) if len(hashes) else None
+                found.append((key.as_py(), i.as_py(), len(hashes), own, sketch, sketch and short_sketch(sketch)))
                 sets.append(hashes)
             held, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
             often = times >= max(8, COMMON_SHARE * len(sets))
-            found += [(None, None, n, h, None) for n, h in zip(times[often].tolist(), held[often].view(np.int64).tolist())]
+            found += [(None, None, n, h, None, None) for n, h in zip(times[often].tolist(), held[often].view(np.int64).tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), schema.types)], schema=schema)
 
-    return rows.select("text", "key", "id").mapInArrow(read, "key long, id long, n long, set long, sketch binary")
+    return rows.select("text", "key", "id").mapInArrow(read, "key long, id long, n long, set long, sketch binary, short array<long>")
 
 
 def agreeing_sets(rows: DataFrame, words: int, percent: int, common: np.ndarray, shards: int) -> DataFrame:
     """(block, a, b): sets that share a block, each told with the smallest such set."""
     schema = pa.schema([("shard", pa.int32()), ("blocks", pa.binary()), ("sets", pa.binary()), ("sizes", pa.binary())])
-    shared = rows.sparkSession.sparkContext.broadcast(common)  # at most a few hundred times the shingles of a text
+    shared = rows.sparkSession.sparkContext.broadcast(common)  # at most a thousand times the shingles of a mean text
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -168,14 +175,20 @@ def agreeing_sets(rows: DataFrame, words: int, percent: int, common: np.ndarray,
         order = np.lexsort((sets, keys))
         keys, sets = keys[order], sets[order]
         opens = np.append(True, keys[1:] != keys[:-1])
-        first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-        new = (sets != sets[first]) & np.append(True, (sets[1:] != sets[:-1]) | opens[1:])
-        return pa.table({"block": keys[new].view(np.int64), "a": sets[new], "b": sets[first][new]})
+        new = opens | np.append(True, sets[1:] != sets[:-1])
+        keys, sets, opens = keys[new], sets[new], np.flatnonzero(opens[new])
+        sizes = np.diff(np.append(opens, len(keys)))
+        with np.errstate(over="ignore"):
+            alike = np.add.reduceat(mixed(sets.view(np.uint64)), opens)
+        chosen = np.unique(alike, return_index=True)[1]  # blocks with the same sets tell the same
+        chosen = chosen[sizes[chosen] > 1]
+        at = ranges(opens[chosen] + 1, sizes[chosen] - 1)
+        return pa.table({"block": keys[at].view(np.int64), "a": sets[at], "b": np.repeat(sets[opens[chosen]], sizes[chosen] - 1)})
 
     return rows.select("text").mapInArrow(tell, "shard int, blocks binary, sets binary, sizes binary").groupBy("shard").applyInArrow(meet, "block long, a long, b long")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The (a, b) pairs whose sets are similar enough: first by bit sketches, then by their shingles."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -202,11 +215,21 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
         return table.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
 
     sketched = pairs.join(of(sets, "a", "n", "sketch"), "a").join(of(sets, "b", "n", "sketch"), "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-    likely = sketched.mapInArrow(near, "a long, b long")
+    likely = cut_lineage(sketched.mapInArrow(near, "a long, b long"), "likely")
+    asked = likely.select(F.col("a").alias("set")).union(likely.select("b")).distinct().join(sets.select("set", "key"), "set")
+    texts = squeezed(rows.join(asked, "key").select("text", "set")).groupBy("set").agg(F.first("text").alias("text"))
     read = likely.join(of(texts, "a", "text"), "a").join(of(texts, "b", "text"), "b").select("a", "b", "text_a", "text_b")
     return cut_lineage(read.mapInArrow(same, "a long, b long"), "links")
 
 
+def blocks_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(block, node, component) of the blocks with more than two sets that the links don't all join."""
+    reached = connected_components(links)
+    placed = members.join(reached, "node", "left").select("block", "node", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+    return cut_lineage(placed.join(split.select("block"), "block"), "apart")
+
+
 def near_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for each row.
 
@@ -219,8 +242,8 @@ def near_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str =
     all its rows lack one.
 
     All pairs that share a block are settled: first each set against the
-    smallest one it shares a block with, then every pair that the links so far
-    leave apart.
+    smallest one it shares a block with, then against another one, drawn for the
+    block, and at last every pair that the links so far leave apart.
     """
     rows = keyed(docs, id_col, text_col)
     read = cut_lineage(text_sets(rows, words), "sets")
@@ -230,20 +253,20 @@ def near_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str =
     common = np.array(sorted(row["set"] for row in often.select("set").collect()), np.int64).view(np.uint64)
     met = cut_lineage(agreeing_sets(rows, words, percent, common, 1 + total // SHARD_SHINGLES), "candidates")
 
-    sets = cut_lineage(own.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "sets")
-    asked = met.select(F.col("a").alias("set")).union(met.select("b")).distinct().join(sets.select("set", "key"), "set")
-    texts = cut_lineage(squeezed(rows).join(asked, "key").groupBy("set").agg(F.first("text").alias("text")), "texts")
-
-    links = linked(met.select("a", "b").distinct(), sets, texts, words, percent)
-    reached = cut_lineage(connected_components(links), "components")
-    members = met.select("block", F.col("a").alias("node")).union(met.select("block", "b").distinct()).join(reached, "node", "left")
-    members = members.select("block", "node", F.coalesce("component", "node").alias("component"))
-    split = members.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    apart = cut_lineage(members.join(split.select("block"), "block"), "apart")
-    other = apart.select("block", F.col("node").alias("b"), F.col("component").alias("its"))
-    left = apart.withColumnRenamed("node", "a").join(other, "block").where("component < its").select("a", "b").distinct()
-    more = linked(left, sets, texts, words, percent)
-    reached = cut_lineage(connected_components(links.union(more)), "components")
+    sets = cut_lineage(own.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("short").alias("short")), "sets")
+    members = met.select("block", F.col("a").alias("node")).union(met.select("block", "b").distinct())
+    links = linked(met.select("a", "b").distinct(), sets, rows, words, percent)
+    apart = blocks_apart(members, links)
+    drawn = apart.groupBy("block").agg(F.min_by(F.struct("node", "component"), F.xxhash64("block", "node")).alias("drawn"))
+    others = apart.join(drawn, "block").where("component != drawn.component").select(F.greatest("node", "drawn.node").alias("a"), F.least("node", "drawn.node").alias("b"))
+    links = links.union(linked(others.distinct(), sets, rows, words, percent))
+
+    told = blocks_apart(apart.select("block", "node"), links).join(sets.select(F.col("set").alias("node"), "n", "short"), "node")
+    left, right = told.alias("l"), told.alias("r")
+    differ = " + ".join(f"bit_count(l.short[{i}] ^ r.short[{i}])" for i in range(SHORT_LONGS))
+    near = F.expr(f"l.block = r.block and l.component < r.component and 100 * (l.n + r.n - ({differ})) >= {percent} * (l.n + r.n + ({differ}))")
+    rest = left.join(right, near).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
+    reached = cut_lineage(connected_components(links.union(linked(rest, sets, rows, words, percent))), "components")
 
     grouped = own.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))

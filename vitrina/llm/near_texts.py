@@ -6,9 +6,12 @@ shingle more or less changes one block, so two sets differ in at most as many
 blocks as their symmetric difference has shingles. Within a band of set sizes
 the similarity bounds that difference. With more blocks than it, linked sets
 agree in a block at least, and sets that agree in a block are candidates. Their
-bit sketches, where each shingle flips one bit, rule most others out, and the
+bit sketches, where each shingle flips one bit, rule most of them out, and the
 texts of the rest are compared exactly.
 
+The smallest sets of a block meet all others in it. Only where that leaves a
+block in several groups do its other sets meet each other.
+
 Shingles found in many texts, such as those of licences, would make strangers
 agree. They are left out of the blocks wherever enough others remain.
 """
@@ -21,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.anchors import by_shard, from_planes, gram_hashes, keyed, mixed, planes, ranges, squeezed, whole_text
@@ -32,6 +35,7 @@ from vitrina.session import cut_lineage
 SKETCH_BITS = 1024  # at least; longer sets have more
 SHORT_LONGS = 8  # of 64 bits each, in the short form of a sketch that meets others inside a block
 SHARD_SHINGLES = 2_500_000
+CENTRES = 32  # sets of a block that meet all others in it at once
 COMMON_SHARE = 0.001  # of texts that hold a common shingle
 HELD = 2_000_000  # blocks a task keeps before it hands them on
 
@@ -138,7 +142,7 @@ def text_sets(rows: DataFrame, words: int) -> DataFrame:
 
 
 def agreeing_sets(rows: DataFrame, words: int, percent: int, common: np.ndarray, shards: int) -> DataFrame:
-    """(block, a, b): sets that share a block, each told with the smallest such set."""
+    """(block, a, b): pairs that share a block, without naming it, where one is among the block's ``CENTRES`` smallest; sets beyond these as ``a`` alone."""
     schema = pa.schema([("shard", pa.int32()), ("blocks", pa.binary()), ("sets", pa.binary()), ("sizes", pa.binary())])
     shared = rows.sparkSession.sparkContext.broadcast(common)  # at most a thousand times the shingles of a mean text
 
@@ -181,13 +185,29 @@ def agreeing_sets(rows: DataFrame, words: int, percent: int, common: np.ndarray,
         with np.errstate(over="ignore"):
             alike = np.add.reduceat(mixed(sets.view(np.uint64)), opens)
         chosen = np.unique(alike, return_index=True)[1]  # blocks with the same sets tell the same
-        chosen = chosen[sizes[chosen] > 1]
-        at = ranges(opens[chosen] + 1, sizes[chosen] - 1)
-        return pa.table({"block": keys[at].view(np.int64), "a": sets[at], "b": np.repeat(sets[opens[chosen]], sizes[chosen] - 1)})
+        opens, sizes = opens[chosen], sizes[chosen]
+        names, places = np.unique(sets, return_inverse=True)
+        found = [np.zeros(0, np.int64)]
+        for centre in range(CENTRES):
+            opens, sizes = opens[sizes > 1], sizes[sizes > 1] - 1
+            opens += 1
+            found.append(np.unique(places[ranges(opens, sizes)] * len(names) + np.repeat(places[opens - 1], sizes)))
+        left, right = np.divmod(np.unique(np.concatenate(found)), len(names))
+        opens, sizes = opens[sizes > 1], sizes[sizes > 1]
+        at = ranges(opens, sizes)
+        no_block, no_set = pa.nulls(len(left), pa.int64()), pa.nulls(len(at), pa.int64())
+        pairs = pa.table({"block": no_block, "a": names[left], "b": names[right]})
+        return pa.concat_tables([pairs, pa.table({"block": np.repeat(keys[opens].view(np.int64), sizes), "a": sets[at], "b": no_set})])
 
     return rows.select("text").mapInArrow(tell, "shard int, blocks binary, sets binary, sizes binary").groupBy("shard").applyInArrow(meet, "block long, a long, b long")
 
 
+def may_link(left: str, right: str, percent: int) -> Column:
+    """Whether two sets can be similar enough by their sizes and short sketches, fields of ``left`` and ``right``."""
+    apart = " + ".join(f"bit_count({left}.short[{i}] ^ {right}.short[{i}])" for i in range(SHORT_LONGS))
+    return F.expr(f"100 * ({left}.n + {right}.n - ({apart})) >= {percent} * ({left}.n + {right}.n + ({apart}))")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The (a, b) pairs whose sets are similar enough: first by bit sketches, then by their shingles."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -222,12 +242,11 @@ def linked(pairs: DataFrame, sets: DataFrame, rows: DataFrame, words: int, perce
     return cut_lineage(read.mapInArrow(same, "a long, b long"), "links")
 
 
-def blocks_apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """(block, node, component) of the blocks with more than two sets that the links don't all join."""
-    reached = connected_components(links)
+def blocks_apart(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """(block, node, component) of the blocks whose sets are in more than one component."""
     placed = members.join(reached, "node", "left").select("block", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    return cut_lineage(placed.join(split.select("block"), "block"), "apart")
+    split = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(split.select("block"), "block")
 
 
 def near_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,8 +261,7 @@ def near_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str =
     all its rows lack one.
 
     All pairs that share a block are settled: first each set against the
-    smallest one it shares a block with, then against another one, drawn for the
-    block, and at last every pair that the links so far leave apart.
+    smallest ones of the block, then every pair that the links so far leave apart.
     """
     rows = keyed(docs, id_col, text_col)
     read = cut_lineage(text_sets(rows, words), "sets")
@@ -254,19 +272,18 @@ def near_texts(docs: DataFrame, percent: int = 75, words: int = 5, id_col: str =
     met = cut_lineage(agreeing_sets(rows, words, percent, common, 1 + total // SHARD_SHINGLES), "candidates")
 
     sets = cut_lineage(own.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("short").alias("short")), "sets")
-    members = met.select("block", F.col("a").alias("node")).union(met.select("block", "b").distinct())
-    links = linked(met.select("a", "b").distinct(), sets, rows, words, percent)
-    apart = blocks_apart(members, links)
-    drawn = apart.groupBy("block").agg(F.min_by(F.struct("node", "component"), F.xxhash64("block", "node")).alias("drawn"))
-    others = apart.join(drawn, "block").where("component != drawn.component").select(F.greatest("node", "drawn.node").alias("a"), F.least("node", "drawn.node").alias("b"))
-    links = links.union(linked(others.distinct(), sets, rows, words, percent))
-
-    told = blocks_apart(apart.select("block", "node"), links).join(sets.select(F.col("set").alias("node"), "n", "short"), "node")
-    left, right = told.alias("l"), told.alias("r")
-    differ = " + ".join(f"bit_count(l.short[{i}] ^ r.short[{i}])" for i in range(SHORT_LONGS))
-    near = F.expr(f"l.block = r.block and l.component < r.component and 100 * (l.n + r.n - ({differ})) >= {percent} * (l.n + r.n + ({differ}))")
-    rest = left.join(right, near).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    reached = cut_lineage(connected_components(links.union(linked(rest, sets, rows, words, percent))), "components")
+    brief = sets.select("set", F.struct("n", "short").alias("sketch"))
+    pairs = met.where("b is not null").select("a", "b").distinct()
+    pairs = pairs.join(brief.toDF("a", "left"), "a").join(brief.toDF("b", "right"), "b").where(may_link("left", "right", percent))
+    links = linked(pairs.select("a", "b"), sets, rows, words, percent)
+    reached = cut_lineage(connected_components(links), "components")
+
+    members = met.where("b is null").select("block", F.col("a").alias("node"))
+    told = cut_lineage(blocks_apart(members, reached).join(sets.select(F.col("set").alias("node"), "n", "short"), "node"), "apart")
+    rest = told.alias("l").join(told.alias("r"), F.expr("l.block = r.block and l.component < r.component") & may_link("l", "r", percent))
+    more = linked(rest.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), sets, rows, words, percent)
+    joined = reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
+    reached = cut_lineage(connected_components(joined), "components")
 
     grouped = own.join(reached.withColumnRenamed("node", "set"), "set", "left").withColumn("group", F.coalesce("component", "set"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))

@@ -35,8 +35,9 @@ from vitrina.session import cut_lineage
 SKETCH_BITS = 1024  # at least; longer sets have more
 SHORT_LONGS = 8  # of 64 bits each, in the short form of a sketch that meets others inside a block
 SHARD_SHINGLES = 2_500_000
-CENTRES = 32  # sets of a block that meet all others in it at once
+CENTRES = 16  # sets of a block that meet all others in it at once
 COMMON_SHARE = 0.001  # of texts that hold a common shingle
+SENT_KEYS = 1_000_000  # of texts, 16 bytes each, that may go to every task instead of all texts to the keys
 HELD = 2_000_000  # blocks a task keeps before it hands them on
 
 
@@ -94,8 +95,8 @@ def sketch_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
 
 
 def bit_sketch(hashes: np.ndarray) -> bytes:
-    """The parity of the hashes at each place, with two to four places for each hash."""
-    bits = max(SKETCH_BITS, 2 << len(hashes).bit_length())
+    """The parity of the hashes at each place, with one or two places for each hash."""
+    bits = max(SKETCH_BITS, 1 << len(hashes).bit_length())
     flips = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
@@ -237,7 +238,9 @@ def linked(pairs: DataFrame, sets: DataFrame, rows: DataFrame, words: int, perce
     sketched = pairs.join(of(sets, "a", "n", "sketch"), "a").join(of(sets, "b", "n", "sketch"), "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
     likely = cut_lineage(sketched.mapInArrow(near, "a long, b long"), "likely")
     asked = likely.select(F.col("a").alias("set")).union(likely.select("b")).distinct().join(sets.select("set", "key"), "set")
-    texts = squeezed(rows.join(asked, "key").select("text", "set")).groupBy("set").agg(F.first("text").alias("text"))
+    asked = cut_lineage(asked, "asked")
+    sent = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
+    texts = squeezed(rows.join(sent, "key").select("text", "set")).groupBy("set").agg(F.first("text").alias("text"))
     read = likely.join(of(texts, "a", "text"), "a").join(of(texts, "b", "text"), "b").select("a", "b", "text_a", "text_b")
     return cut_lineage(read.mapInArrow(same, "a long, b long"), "links")
 

@@ -19,7 +19,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.bpe import in_batches
@@ -140,8 +141,6 @@ class NearestExamples:
                 places.append(place)
                 weights.append(weight)
         self.postings = {key: (np.array(p), np.array(w)) for key, (p, w) in self.postings.items()}
-        self.curve = (0.0, 1.0)
-        self.curve = self._calibrated()
         self.memo: dict[tuple, tuple] = {}
 
     def vector(self, profile: tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -184,35 +183,41 @@ class NearestExamples:
         share = min(max(ones / everyone, 1e-4), 1 - 1e-4)
         return float(np.log(share / (1 - share))), [(self.docs[e], float(c)) for e, c in zip(entries[:EVIDENCE], force[:EVIDENCE] ** 0.25)]
 
-    def _calibrated(self) -> tuple[float, float]:
-        """Shift and slope of the logistic curve that fits the examples' labels."""
-        cases = Counter()
-        entries = zip([*self.profiles, ()], [*self.votes.tolist(), self.wordless[:2]])
-        for profile, (everyone, ones) in entries:
-            for label, times in ((1, ones), (0, everyone - ones)):
-                if times:
-                    cases[self.share(profile, label)[0], label] += times
-        if not cases:
-            return 0.0, 1.0
-        x, y, n = (np.array(c, float) for c in zip(*((odds, label, times) for (odds, label), times in cases.items())))
-        design, fit = np.stack([np.ones_like(x), x], 1), np.array([0.0, 1.0])
-        for _ in range(25):  # Newton steps with a weak pull to the votes themselves
-            chance = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
-            slope = design.T @ (n * (chance - y)) + (fit - [0, 1])
-            bend = (design.T * (n * chance * (1 - chance))) @ design + np.eye(2)
-            fit = fit - np.clip(np.linalg.solve(bend, slope), -1, 1)
-        return float(fit[0]), float(max(fit[1], 0.1))
-
-    def score(self, profile: tuple) -> tuple[float, list]:
+    def own_odds(self, entry: int) -> list[tuple[float, int, float]]:
+        """(log-odds, label, times) of an entry's examples, which don't vote on themselves; the entry after the last has no words."""
+        profile, (everyone, ones) = (self.profiles[entry], self.votes[entry]) if entry < len(self.profiles) else ((), self.wordless[:2])
+        return [(self.share(profile, label)[0], label, float(times)) for label, times in ((1, ones), (0, everyone - ones)) if times]
+
+    def score(self, profile: tuple, curve: tuple[float, float]) -> tuple[float, list]:
         known = self.memo.get(profile)
         if known is None:
             if len(self.memo) > 200_000:
                 self.memo.clear()
             odds, evidence = self.share(profile)
-            known = self.memo[profile] = (1 / (1 + float(np.exp(-np.clip(self.curve[0] + self.curve[1] * odds, -30, 30)))), evidence)
+            known = self.memo[profile] = (1 / (1 + float(np.exp(-np.clip(curve[0] + curve[1] * odds, -30, 30)))), evidence)
         return known
 
 
+def fitted_curve(spark: SparkSession, index: Broadcast) -> tuple[float, float]:
+    """Shift and slope of the logistic curve that fits the examples' labels; the searches run as tasks."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([case for entry in batch["id"] for case in index.value[1].own_odds(entry)], columns=["odds", "label", "times"])
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    cases = spark.range(0, len(index.value[1].profiles) + 1, 1, tasks).mapInPandas(search, "odds double, label int, times double").collect()  # two per example at most
+    if not cases:
+        return 0.0, 1.0
+    x, y, n = np.array(sorted(map(tuple, cases)), float).T
+    design, fit = np.stack([np.ones_like(x), x], 1), np.array([0.0, 1.0])
+    for _ in range(25):  # Newton steps with a weak pull to the votes themselves
+        chance = 1 / (1 + np.exp(-np.clip(design @ fit, -30, 30)))
+        slope = design.T @ (n * (chance - y)) + (fit - [0, 1])
+        bend = (design.T * (n * chance * (1 - chance))) @ design + np.eye(2)
+        fit = fit - np.clip(np.linalg.solve(bend, slope), -1, 1)
+    return float(fit[0]), float(max(fit[1], 0.1))
+
+
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, usable: Column, label_col: str = "toxic", most_examples: int = 20_000,
                     neighbours: int = 25, id_col: str = "doc_id", text_col: str = "text") -> Callable[[Column], Column]:
     """Makes a column (score, evidence) from a column of texts: how likely the label is 1, and the nearest examples.
@@ -234,11 +239,12 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, usable: Column, label_co
     known = sample.mapInPandas(profile, "id long, label int, profile array<struct<term int, times int>>").collect()  # bounded sample
     examples = [(row["id"], row["label"], tuple(map(tuple, row["profile"]))) for row in known]
     index = docs.sparkSession.sparkContext.broadcast((profiles, NearestExamples(examples, rarity, neighbours)))
+    curve = fitted_curve(docs.sparkSession, index)
 
     @F.pandas_udf("score double, evidence array<struct<doc_id long, cosine double>>")
     def score(texts: pd.Series) -> pd.DataFrame:
         profiles, nearest = index.value
-        found = [nearest.score(profiles.of(text)) for text in texts]
+        found = [nearest.score(profiles.of(text), curve) for text in texts]
         return pd.DataFrame({"score": [s for s, _ in found], "evidence": [[{"doc_id": d, "cosine": c} for d, c in e] for _, e in found]})
 
     return score

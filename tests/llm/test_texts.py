@@ -105,6 +105,26 @@ def test_repeated_bytes_stay_in_the_first_document(spark, texts):
         assert bytes(row["kept"]) == bytes(c for k, c in enumerate(b) if k not in gone)
 
 
+def common_passage(spark, monkeypatch, module, judge):
+    """6000 texts with one passage, half of them copies and half with words of their own around it; no task may compare them all."""
+    whole = getattr(module, judge)
+
+    def bounded(length, units, size, anchor, hashes, order):
+        assert np.unique(hashes, return_counts=True)[1].max() < 5000
+        return whole(length, units, size, anchor, hashes, order)
+
+    monkeypatch.setattr(module, judge, bounded)
+    passage = " ".join(f"w{k}" for k in range(50))
+    texts = [passage if i % 2 == 0 else f"<{i}> {passage} <{i}>" for i in range(6000)]
+    return texts, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+
+
+def test_common_words_do_not_meet_in_one_task(spark, monkeypatch):
+    texts, docs = common_passage(spark, monkeypatch, repeated_words, "occurs_again")
+    found = {row["doc_id"]: row["kept"] for row in repeated_words.remove_repeated_words(docs).collect()}
+    assert found == {i: f"<{i}> <{i}>" if i % 2 else "" for i in range(len(texts))}
+
+
 def test_near_texts_find_every_link(spark, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, shard_count, squeezed, whole_text
+from vitrina.llm.anchors import Windows, packs_of, without_repeats
 
 GRAM = 16
 
@@ -75,25 +75,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     text is empty, a null id comes after all others, and rows with equal ids do
     not count as earlier than each other. Columns named in ``carried`` follow.
     """
-    windows = Windows(length, GRAM, read_bytes)
-    rows = keyed(docs, id_col, text_col, carried)
-    spans = covered(rows, windows, lambda *segments: starts_earlier(length, *segments), shard_count(rows))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, gone, runs, kept = [], [], [], []
-            for text, found in zip(batch.column(0), batch.column(1)):
-                data, spans = whole_text(text), joined_spans(found.as_py())
-                edges = [0, *(edge for span in spans for edge in span), len(data)]
+    packs, kinds = packs_of(docs, id_col, text_col, carried)
+
+    def keep(packs: Iterator[tuple[pa.RecordBatch, list[list[int]]]]) -> Iterator[pa.RecordBatch]:
+        for rows, spans in packs:
+            sizes, gone, kept = [], [], []
+            for text, found in zip(rows.column(0), spans):
+                data = text.as_py()
+                edges = [0, *found, len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 sizes.append(len(data))
                 gone.append(len(data) - len(kept[-1]))
-                runs.append(len(spans))
-            counts = [pa.array(column, pa.int64()) for column in (sizes, gone, runs)]
-            yield pa.RecordBatch.from_arrays([batch.column(2), *counts, pa.array(kept, pa.binary()), *batch.columns[3:]],
-                                             names=["id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]])
-
-    found = squeezed(rows).join(spans, "key", "left").select("text", "spans", "id", *rows.columns[3:])
-    kinds = "".join(f", {name} {kind}" for name, kind in rows.dtypes[3:])
-    return found.mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary" + kinds).toDF(
-        id_col, "n_bytes", "n_removed", "n_spans", "kept", *carried)
+            counts = [pa.array(column, pa.int64()) for column in (sizes, gone, [len(found) // 2 for found in spans])]
+            yield pa.RecordBatch.from_arrays([rows.column(1), *counts, pa.array(kept, pa.binary()), *rows.columns[2:]],
+                                             names=["id", "n_bytes", "n_removed", "n_spans", "kept", *rows.schema.names[2:]])
+
+    found = without_repeats(packs, Windows(length, GRAM, read_bytes), lambda *segments: starts_earlier(length, *segments), True, keep,
+                            "id long, n_bytes long, n_removed long, n_spans long, kept binary" + kinds)
+    return found.toDF(id_col, "n_bytes", "n_removed", "n_spans", "kept", *carried)

@@ -4,7 +4,7 @@ Texts meet in segments that share an anchor. The segments of one anchor are
 dealt into reference shards; a suffix automaton of each shard knows how often
 every word sequence occurs in it. All segments of the anchor are streamed
 through the automata, which gives at each word the occurrences of the window
-that ends there.
+that ends there. Windows of common anchors are counted by their hashes instead.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrina.llm.anchors import Windows, covered, joined_spans, keyed, mixed, shard_count, squeezed, whole_text
+from vitrina.llm.anchors import Windows, mixed, packs_of, without_repeats
 from vitrina.llm.bpe import in_batches
 
 GRAM = 8
@@ -157,21 +157,20 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, id_col: str = "doc_
     unchanged; ``kept`` joins the rest by single spaces. A null text has no
     words. Repeated rows count as copies of each other.
     """
-    windows = Windows(window, GRAM, read_words)
-    rows = keyed(docs, id_col, text_col)
-    spans = covered(rows, windows, lambda *segments: occurs_again(window, *segments), shard_count(rows))
+    packs, _ = packs_of(docs, id_col, text_col)
     schema = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(packs: Iterator[tuple[pa.RecordBatch, list[list[int]]]]) -> Iterator[pa.RecordBatch]:
         def kept():
-            for batch in batches:
-                for i, text, found in zip(*batch.columns):
-                    words = whole_text(text).split()
-                    edges = [0, *(edge for span in joined_spans(found.as_py()) for edge in span), len(words)]
+            for rows, spans in packs:
+                for text, i, found in zip(*rows.columns, spans):
+                    words = text.as_py().split()
+                    edges = [0, *found, len(words)]
                     rest = [word for a, b in zip(edges[::2], edges[1::2]) for word in words[a:b]]
                     yield i.as_py(), len(words), len(words) - len(rest), b" ".join(rest).decode()
 
         return in_batches(kept(), schema, lambda row: len(row[3]))
 
-    found = squeezed(rows).join(spans, "key", "left").select("id", "text", "spans")
-    return found.mapInArrow(keep, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
+    found = without_repeats(packs, Windows(window, GRAM, read_words), lambda *segments: occurs_again(window, *segments), False, keep,
+                            "id long, n_words long, n_removed long, kept string")
+    return found.withColumnRenamed("id", id_col)

@@ -125,6 +125,15 @@ def test_common_words_do_not_meet_in_one_task(spark, monkeypatch):
     assert found == {i: f"<{i}> <{i}>" if i % 2 else "" for i in range(len(texts))}
 
 
+def test_common_bytes_do_not_meet_in_one_task(spark, monkeypatch):
+    texts, docs = common_passage(spark, monkeypatch, repeated_bytes, "starts_earlier")
+    found = {row["doc_id"]: bytes(row["kept"]) for row in repeated_bytes.remove_repeated_bytes(docs).collect()}
+    first: dict[bytes, int] = {}
+    for i, b in enumerate(text.encode() for text in texts):
+        gone = {k + j for k in range(len(b) - 49) if first.setdefault(b[k:k + 50], i) < i for j in range(50)}
+        assert found[i] == bytes(c for k, c in enumerate(b) if k not in gone)
+
+
 def test_near_texts_find_every_link(spark, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}

@@ -1,11 +1,12 @@
-"""Removes byte strings that an earlier document holds too, by prefix-free parsing.
-
-Rolling-hash triggers cut the texts into phrases. The left and the right phrases
-at a trigger are two dictionaries; sorted, each gives the order of its phrases
-and how much neighbours have in common. A string across a trigger is the end of
-a left phrase and the beginning of a right one, so the two orders together
-order all such strings of the corpus, and equal ones fall together without
-being compared byte by byte.
+"""Removes byte strings that an earlier document holds too, by sorted contexts of anchors.
+
+Texts meet in segments that share an anchor, the 16 bytes with the smallest hash
+in a string. The bytes up to an anchor's end and those from its beginning are
+two dictionaries of fixed width; sorted, each gives the order of its entries and
+how much neighbours have in common. A string across an anchor is the end of a
+left entry and the beginning of a right one, so equal strings fall together
+without being compared byte by byte. Strings at common anchors are compared by
+their hashes instead.
 """
 
 from __future__ import annotations

@@ -28,12 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """One row of each group of near duplicates, with the group's smallest id; rows without an id come last.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows are told apart by a number of their own, since ids may repeat or lack.
     """
-    others = near_texts.near_texts(docs, 75, 5).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_texts.near_texts(rows, 75, 5, id_col="row").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    chosen = groups.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(chosen, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitrina.llm import bpe, near_texts, packing, quality, repeated_bytes, repeated_words, token_counts, toxicity
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -150,6 +151,14 @@ def test_near_texts_find_every_link(spark, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_stays_of_near_duplicates(spark):
+    """Repeated rows, and copies without an id."""
+    one, two = (" ".join(f"{name}{k}" for k in range(40)) for name in "ab")
+    rows = [(None, one), (3, one), (3, one), (5, one + " more"), (None, two), (None, two), (7, "some other text"), (8, None)]
+    found = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, found.collect())) == Counter([(3, one), (None, two), (7, "some other text"), (8, None)])
+
+
 def test_linked_sets_share_a_key():
     """Of sets from 1 to 300 shingles, the least similar ones that still link, with some shingles common."""
     draw = np.random.default_rng(4)

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, near_texts, near_vectors, packing, quality, repeated_bytes, repeated_words, token_counts, top_products, toxicity
+from vitrina.llm import (bpe, merge_tree, near_texts, near_vectors, packing, quality, repeated_bytes, repeated_words, spelling, token_counts,
+                         top_products, toxicity, whitening)
 
 
 DECISION = 0.7  # least score of a document that counts as toxic, or as good
@@ -101,3 +102,36 @@ def drop_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are similar to 75 per cent or more."""
     return near_texts.near_texts(table(spark, data_dir, "documents"), 75, 5)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 4 whitened components of every vector, in 256ths.
+
+    ``deviation`` is the vector's squared distance from the mean times the
+    squared number of fitted vectors, a whole number; null beyond a long.
+    """
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", top_products.whole_vectors(F.col("embedding"), 256).alias("vector"))
+    found = whitening.whiten(vectors, 4, vector_col="vector")
+    count = F.lit(found.count).cast("long")
+    sums = F.array(*[F.lit(int(total)) for total in found.sums]).cast("array<bigint>")
+    gaps = F.zip_with(F.col("vector").cast("array<bigint>"), sums, lambda x, total: F.try_subtract(F.try_multiply(count, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    rows = found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("place")).alias("explained"), F.lit(found.identity_error).cast("double").alias("identity_error"))
+
+
+def encode_by_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids by the tokenizer description, and of the text they decode to."""
+    description = tokenizer_file("byte_bpe_50k.json")
+    encoded = merge_tree.encode_by_merges(table(spark, data_dir, "documents"), description)
+    decoded = merge_tree.decode_by_vocabulary(encoded, description)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def group_spellings(words: DataFrame) -> DataFrame:
+    """Words of 6 letters or more that occur 5 times or more, each with the common word it is a variant of."""
+    return spelling.spelling_variants(spelling.count_words(words, 6, 5), 5)

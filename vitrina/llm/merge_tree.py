@@ -1,7 +1,7 @@
 """BPE by a tokenizer description's own merge list, with a segment tree over the pairs of a piece.
 
 Each leaf of the tree holds the rank of one pair of neighbouring symbols and
-its place; each inner node holds the smaller of its two. The root is therefore
+its place; each inner node holds the smallest of its children. The root is then
 the leftmost pair of lowest rank, which is what the merge list wants joined
 next. Joining it changes three leaves at most: its own, the one to its left and
 that of the symbol it swallows. A piece of n symbols is merged in n log n steps,
@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitrina.llm.bpe import OUTPUT_BATCH_BYTES, TextEncoder, broadcast_file, read_vocabulary
+from vitrina.llm.bpe import OUTPUT_BATCH_BYTES, broadcast_file, read_vocabulary, split_text
 
 PLACE_BITS = 40
 PLACE = (1 << PLACE_BITS) - 1
 NOTHING = 1 << 62  # above every rank: a pair that no merge joins
+FANOUT = 16
 
 
 class MergeTree:
@@ -31,54 +32,72 @@ class MergeTree:
 
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]]):
         self.byte_ids = [vocabulary.get(bytes([b]), -1) for b in range(256)]
-        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank << PLACE_BITS for rank, (a, b) in enumerate(merges)}
         self.joined = [vocabulary[a + b] for a, b in merges]
 
     def __call__(self, piece: bytes) -> list[int]:
         ids = list(map(self.byte_ids.__getitem__, piece))
-        leaves = len(ids) - 1
-        if leaves < 1:
-            return ids
+        count = len(ids)
         rank_of, joined = self.ranks.get, self.joined
-        tree = [NOTHING] * (2 * leaves)
-        for at, pair in enumerate(zip(ids, ids[1:])):
-            rank = rank_of(pair)
-            if rank is not None:
-                tree[leaves + at] = rank << PLACE_BITS | at
-        for node in range(leaves - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-
-        following, before = array("l", range(1, leaves + 2)), array("l", range(-1, leaves))
-        while (best := tree[1]) != NOTHING:
+        leaves = [rank_of(pair, NOTHING) + at for at, pair in enumerate(zip(ids, ids[1:]))]
+        levels = [leaves]
+        while len(levels) == 1 or len(levels[-1]) > 1:
+            below = levels[-1]
+            levels.append([min(below[i:i + FANOUT]) for i in range(0, len(below), FANOUT)] or [NOTHING])
+        steps, root = list(zip(levels, levels[1:])), levels[-1]
+
+        following, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        while (best := root[0]) < NOTHING:
             at = best & PLACE
             swallowed = following[at]
             after = following[at] = following[swallowed]
             merged = ids[at] = joined[best >> PLACE_BITS]
             ids[swallowed] = None
-            changes = [(leaves + at, NOTHING)]
-            if after <= leaves:
+            changed = [at]
+            if after < count:
                 before[after] = at
-                changes.append((leaves + swallowed, NOTHING))
-                rank = rank_of((merged, ids[after]))
-                if rank is not None:
-                    changes[0] = leaves + at, rank << PLACE_BITS | at
+                leaves[at] = rank_of((merged, ids[after]), NOTHING) + at
+                leaves[swallowed] = NOTHING
+                changed.append(swallowed)
+            else:
+                leaves[at] = NOTHING
             if at:
                 left = before[at]
-                rank = rank_of((ids[left], merged))
-                changes.append((leaves + left, NOTHING if rank is None else rank << PLACE_BITS | left))
-            for node, value in changes:
-                while tree[node] != value:  # up to the first node that stays as it was
-                    tree[node] = value
-                    if node == 1:
+                leaves[left] = rank_of((ids[left], merged), NOTHING) + left
+                changed.append(left)
+            done = -1
+            for place in changed:
+                node = place // FANOUT
+                if node == done:
+                    continue
+                done = node
+                for below, above in steps:  # up to the first node that stays as it was
+                    value = min(below[node * FANOUT:(node + 1) * FANOUT])
+                    if above[node] == value:
                         break
-                    beside = tree[node ^ 1]
-                    if beside < value:
-                        value = beside
-                    node >>= 1
+                    above[node] = value
+                    node //= FANOUT
         return [i for i in ids if i is not None]
 
 
+class MergedPieces(dict):
+    """Packed ids of the pieces met before, for pieces short enough to come up again."""
+
+    MOST = 600_000
+    LONGEST = 64
+
+    def __init__(self, tree: MergeTree):
+        self.tree = tree
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = array("I", self.tree(piece.encode())).tobytes()
+        if len(piece) <= self.LONGEST:
+            if len(self) >= self.MOST:
+                self.clear()
+            self[piece] = packed
+        return packed
+
+
 class DescribedTokenizer:
     """Whole texts to ids and back, by a tokenizer description in JSON.
 
@@ -98,23 +117,24 @@ class DescribedTokenizer:
         named = described["model"]["vocab"]
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in described["model"]["merges"]]
         tree = MergeTree(vocabulary, [(by_name[named[a]], by_name[named[b]]) for a, b in pairs])
-        self.pieces = TextEncoder(vocabulary, lambda _: tree)
+        self.pieces = MergedPieces(tree)
         self.added = {t["content"]: t["id"].to_bytes(4, "little") for t in added}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
-        self.token_bytes = by_name | {t["id"]: t["content"].encode() for t in added}
+        token_bytes = by_name | {t["id"]: t["content"].encode() for t in added}
+        self.token_bytes = np.full(max(token_bytes, default=-1) + 1, None, object)
+        self.token_bytes[list(token_bytes)] = list(token_bytes.values())
 
     def encode(self, text: str | None) -> bytes:
         """The ids as packed little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if self.added_pattern is None:
-            return self.pieces.encode(text)
-        parts = self.added_pattern.split(text)  # every other part is an added token
-        return b"".join(self.added[part] if n % 2 else self.pieces.encode(part) for n, part in enumerate(parts))
+        parts = self.added_pattern.split(text) if self.added_pattern else [text]  # every other part is an added token
+        pieces = self.pieces.__getitem__
+        return b"".join(self.added[part] if n % 2 else b"".join(map(pieces, split_text(part))) for n, part in enumerate(parts))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode(errors="replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(self.token_bytes[ids]).decode(errors="replace")
 
 
 _TOKENIZERS: dict[int, DescribedTokenizer] = {}
@@ -181,7 +201,7 @@ def decode_by_vocabulary(encoded: DataFrame, description_path: str, id_col: str
                 texts = []
                 while stop < len(batch) and weight < OUTPUT_BATCH_BYTES:
                     ids = batch.column(1)[stop]
-                    texts.append(tokenizer.decode(ids.values.to_pylist()) if ids.is_valid else None)
+                    texts.append(tokenizer.decode(ids.values.to_numpy()) if ids.is_valid else None)
                     weight += len(texts[-1] or "") + 16
                     stop += 1
                 part = batch.slice(start, stop - start)

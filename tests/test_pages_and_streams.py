@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from vitrina.operators.catalogue import product_category
+from vitrina.operators.pages import parse_heuristic_pages
 from vitrina.operators import pages, scenarios
 from vitrina.sources.tables import SCHEMAS, stream_table
 from vitrina.streaming import jobs
@@ -164,3 +166,22 @@ def test_parsers_run_on_crawled_pages(spark, sf0001):
     from vitrina.sources.tables import read_table
     df = read_table(spark, sf0001, "crawled_pages")
     assert pages.parse_product_pages(df).count() == df.filter("page_type = 'product'").count()
+
+
+def test_descriptions_keep_nested_elements(spark):
+    """Pages made up for the test."""
+    long = "A warm coat"
+    pages = [f'<div class="x"><DIV itemprop="description"><div>{long}<div> of wool</div></div> with a hood</div> and more</div>',
+             f'<meta itemprop="description" content="no"><p class="a product-description">{long} <b>for winter</b></p><p>no</p>',
+             f'<span itemprop="description">short</span><section class="pdp-description">{long} that never closes',
+             "<div>nothing</div>"]
+    rows = [(i, "velluto", "u", "product", page) for i, page in enumerate(pages)]
+    found = parse_heuristic_pages(spark.createDataFrame(rows, "page_id long, merchant string, url string, page_type string, html string"))
+    assert [r["description"] for r in found.orderBy("page_id").collect()] == [
+        "A warm coat of wool with a hood", "A warm coat for winter", "A warm coat that never closes", None]
+
+
+def test_numeric_ids_after_a_slug_are_passed_over(spark):
+    rows = [("a", "cartaverde", "https://shop.example/p/penna-blu/12345?x=1", "Blue"), ("b", "cartaverde", "https://shop.example/p/99", "Una matita")]
+    found = product_category(spark.createDataFrame(rows, "product_id string, merchant string, url string, name string"))
+    assert {tuple(r)[2:] for r in found.collect()} == {("penna", "slug"), ("matita", "name")}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from vitrina.functions.text import normalise_description
@@ -37,11 +39,14 @@ def test_image_objects_are_no_urls(spark):
     assert [r["image_urls"] for r in parse_structured_pages(pages).orderBy("page_id").collect()] == [[], ["b"], ["c", "d"]]
 
 
-def test_replay_with_a_new_checkpoint_changes_nothing(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("checkpoints", [("a", "b"), ("a", "a")])
+def test_replay_with_a_new_checkpoint_changes_nothing(spark, sf0001, tmp_path, checkpoints):
+    """The new checkpoint has a path of its own, or that of the old one, which is gone."""
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     spark.read.parquet(f"{sf0001}/invoice_lines.parquet").write.parquet(source)
     counts = []
-    for run in ("a", "b"):
+    for run in checkpoints:
+        shutil.rmtree(tmp_path / run, ignore_errors=True)
         stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
         jobs.ingest_invoice_lines(spark, stream, output, str(tmp_path / run))
         counts.append(jobs.clean_lines_table(spark, output).count())

@@ -187,11 +187,11 @@ def _category_map() -> Column:
 
 
 def url_slug_word(url: Column) -> Column:
-    """First '-'-separated word, lower-cased, of the last path segment other than 'p'."""
+    """First '-'-separated word, lower-cased, of the last path segment other than 'p' and numeric ids."""
     clean = url_without_query(url)
     path = F.when(clean.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"),
                   F.regexp_extract(clean, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(.*)$", 1)).otherwise(clean)
-    segments = F.filter(F.split(path, "/"), lambda s: (s != "") & (s != "p"))
+    segments = F.filter(F.split(path, "/"), lambda s: (s != "") & (s != "p") & ~s.rlike("^[0-9]+$"))
     last = F.try_element_at(segments, F.lit(-1))
     return F.when(F.size(segments) > 0, F.lower(F.split_part(last, F.lit("-"), F.lit(1))))
 

@@ -2,7 +2,7 @@
 
 Each micro-batch is written to its own folder ``run=R/batch_id=N`` with
 overwrite. A run is all that one checkpoint has seen; a new checkpoint over the
-same output gets the next run, so its batches, which count from 0 again, never
+same output, even at the path of an old one, gets the next run, so its batches, which count from 0 again, never
 meet older ones.
 Spark re-runs a batch with the same id after a failure or restart, so a
 replay rewrites the same folder instead of adding rows: together with the
@@ -12,7 +12,6 @@ files, without a transactional table format.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,14 @@ from pyspark.sql import functions as F
 
 
 def run_of(spark: SparkSession, output: str, checkpoint: str) -> str:
-    """The name of the checkpoint's run in ``output``: its number, then a digest of the checkpoint's path."""
-    digest = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    """The name of the stream's run in ``output``: its number, then the id that its checkpoint gave it.
+
+    The id is in the checkpoint as soon as the stream has started, and a
+    checkpoint that is deleted and made anew has another one.
+    """
+    stream_id = spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
     runs = _runs(spark, output)
-    return next((run for run in runs if run.endswith(digest)), f"{len(runs) + 1:06d}-{digest}")
+    return next((run for run in runs if run.endswith(stream_id)), f"{len(runs) + 1:06d}-{stream_id}")
 
 
 def write_batch(df: DataFrame, output: str, run: str, batch_id: int) -> None:

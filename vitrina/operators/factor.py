@@ -69,11 +69,13 @@ def train_als(train: DataFrame, rank: int = 64, reg: float = 0.01, iterations: i
     users = index_customers(train)
     items = index_stores(train)
     data = train.join(users, "customer_id").join(items, "store_id").select("user_idx", "item_idx", "weight")
-    # About half a million ratings per block keeps each block's solve in memory.
-    blocks = max(4, math.ceil(data.count() / 500_000))
+    # About half a million ratings per customer block keeps each block's solve in memory. Stores are few, and
+    # every pair of blocks exchanges vectors, so their blocks follow their own number.
+    customer_blocks = max(4, math.ceil(data.count() / 500_000))
+    store_blocks = max(4, math.ceil(items.count() / 5_000))
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, implicitPrefs=True, alpha=alpha, seed=seed,
               userCol="user_idx", itemCol="item_idx", ratingCol="weight", nonnegative=False,
-              coldStartStrategy="drop", checkpointInterval=10, numUserBlocks=blocks, numItemBlocks=blocks)
+              coldStartStrategy="drop", checkpointInterval=10, numUserBlocks=customer_blocks, numItemBlocks=store_blocks)
     model = als.fit(data)
     user_vecs = model.userFactors.join(users, F.col("id") == F.col("user_idx")).select(
         "customer_id", F.col("features").alias("vec"))
@@ -148,8 +150,8 @@ def _warp_round(params: dict, cfg: WarpConfig, round_no: int):
         u_ids = users["user_idx"].to_numpy()
         local = {u: n for n, u in enumerate(u_ids)}
         P = np.stack([np.asarray(v, dtype=np.float64) if v is not None else _init(1, dim, cfg.seed + int(u))[0]
-                      for u, v in zip(u_ids, users["user_vec"])]) if len(u_ids) else np.zeros((0, dim))
-        AP = np.ones_like(P)
+                      for u, v in zip(u_ids, users["user_vec"])])
+        AP = np.stack([np.asarray(a, dtype=np.float64) if a is not None else np.ones(dim) for a in users["user_acc"]])
         side = [np.asarray(f if f is not None else [], dtype=np.int64) for f in users["side_feats"]]
         width = max([len(s) for s in side] + [1])
         side_idx = np.full((len(u_ids), width), -1, dtype=np.int64)
@@ -279,7 +281,7 @@ def train_warp(train: DataFrame, cfg: WarpConfig, store_features: DataFrame | No
     pairs = pairs.withColumn("block", F.pmod(F.col("user_idx"), F.lit(n_block))).drop("customer_id")
     pairs = cut_lineage(pairs)
 
-    user_state = spark.createDataFrame([], "user_idx int, user_vec array<double>")
+    user_state = spark.createDataFrame([], "user_idx int, user_vec array<double>, user_acc array<double>")
     rounds = max(1, math.ceil(cfg.epochs / cfg.local_epochs))
     for round_no in range(rounds):
         local_cfg = WarpConfig(**{**cfg.__dict__,
@@ -289,7 +291,8 @@ def train_warp(train: DataFrame, cfg: WarpConfig, store_features: DataFrame | No
         result = batch.groupBy("block").applyInPandas(step, _ROUND_SCHEMA)
         result = cut_lineage(result)
         user_state = result.filter(F.col("kind") == "user").select(F.col("idx").cast("int").alias("user_idx"),
-                                                                    F.col("vec").alias("user_vec"))
+                                                                    F.col("vec").alias("user_vec"),
+                                                                    F.col("acc").alias("user_acc"))
         # Each shared vector is averaged over the blocks that changed it, on the executors; one per store
         # or feature comes back.
         def mean(column: str):
@@ -319,7 +322,7 @@ def train_warp(train: DataFrame, cfg: WarpConfig, store_features: DataFrame | No
 
     g_rows = spark.createDataFrame([(int(n), [float(x) for x in G[n]]) for n in range(len(G))],
                                    "feat_idx long, g array<double>") if len(G) else None
-    users_full = user_state.join(users, "user_idx")
+    users_full = user_state.drop("user_acc").join(users, "user_idx")
     if user_side is not None and g_rows is not None:
         side_sum = (user_side.select("customer_id", F.explode("side_feats").alias("feat_idx"))
                     .join(F.broadcast(g_rows), "feat_idx")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import factor, features, interactions, metrics, store_recs
 from vitrina.plans.inputs import Inputs, write_json_document
-from vitrina.plans.stores import LIVE_K, requesting_customers
 
 DEFAULT_K = 10
 VALIDATION_SPLIT = "2025-10-01 00:00:00"
@@ -21,21 +20,15 @@ GRID = {"als": [(f, r) for f in (32, 64, 128) for r in (0.01, 0.1)],
         "warp": [(f, r) for f in (32, 64, 128) for r in (0.01, 0.05)]}
 
 
-class SplitData:
-    """Training interactions and evaluation cases of one temporal split."""
+class TrainingData:
+    """Interactions and side features of the lines before ``split``, or of the full history without one."""
 
-    def __init__(self, inputs: Inputs, split: str, lines: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, split: str | None = None, lines: DataFrame | None = None):
         self.inputs = inputs
         self.split = split
         self.lines = lines if lines is not None else inputs.lines
         self.train = interactions.recency_weighted_visits(self.lines, split).select(
             "customer_id", "store_id", "weight").cache()
-        cases = interactions.temporal_test_cases(self.lines, split)
-        known = self.train.select("customer_id").distinct()
-        in_train = cases.join(known, "customer_id", "left_semi")
-        self.cases = store_recs.cases_with_store_in(in_train, self.train.select("store_id").distinct(),
-                                                    "new_stores").cache()
-        self.relevant = store_recs.relevant_in_universe(self.cases, self.train.select("store_id").distinct())
 
     def side_features(self, family: str):
         lines, profiles = self.lines, self.inputs.profiles
@@ -50,7 +43,20 @@ class SplitData:
         return None, None
 
 
-def train_family(data: SplitData, family: str, size: int, rate: float, epochs: int):
+class SplitData(TrainingData):
+    """Training data and evaluation cases of one temporal split."""
+
+    def __init__(self, inputs: Inputs, split: str, lines: DataFrame | None = None):
+        super().__init__(inputs, split, lines)
+        cases = interactions.temporal_test_cases(self.lines, split)
+        known = self.train.select("customer_id").distinct()
+        in_train = cases.join(known, "customer_id", "left_semi")
+        self.cases = store_recs.cases_with_store_in(in_train, self.train.select("store_id").distinct(),
+                                                    "new_stores").cache()
+        self.relevant = store_recs.relevant_in_universe(self.cases, self.train.select("store_id").distinct())
+
+
+def train_family(data: TrainingData, family: str, size: int, rate: float, epochs: int):
     """(user vectors, item vectors, vectors carry a bias) for one trained model."""
     if family == "als":
         model = factor.train_als(data.train, rank=size, reg=rate, iterations=epochs)
@@ -104,26 +110,6 @@ def evaluate_recs(data: SplitData, recs: DataFrame, k: int = DEFAULT_K) -> dict:
     return {c: float(row[c] or 0.0) for c in ("hit_rate", "ndcg", "precision", "recall")}
 
 
-def factor_live_for(inputs: Inputs, customers: DataFrame, k: int = LIVE_K) -> DataFrame:
-    """WARP trained on the full history; unvisited stores min-max scaled, deduplicated by key."""
-    train = interactions.recency_weighted_visits(inputs.lines).select("customer_id", "store_id", "weight").cache()
-    size, rate, epochs = WARP_DEFAULTS["warp"]
-    model = factor.train_warp(train, factor.WarpConfig(components=size, learning_rate=rate, epochs=epochs))
-    n_stores = model.item_vectors.count()
-    asked = customers.select("customer_id").distinct()
-    visited = inputs.lines.select("customer_id", "store_id").distinct()  # on undated lines too, which training leaves out
-    scored = factor.score_stores(model.user_vectors, model.item_vectors, asked, visited, n_stores)
-    scaled = factor.min_max_scaled(scored).select("customer_id", "store_id", "score")
-    taken = visited.join(store_recs.store_keys(inputs.profiles).filter(F.col("named_key").isNotNull()),
-                         "store_id").select("customer_id", "named_key")
-    return store_recs.dedup_by_store_key(scaled, "customer_id", inputs.profiles, k, taken=taken)
-
-
-def factor_live_recs(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return factor_live_for(inputs, requesting_customers(inputs, "profile_panel", "recommend_stores"))
-
-
 def hyperparameter_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Twelve ALS/WARP configurations on the temporal split; best by nDCG per family."""
     inputs = Inputs(spark, data_dir).materialise()

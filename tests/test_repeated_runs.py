@@ -10,6 +10,7 @@ from vitrina.functions.text import normalise_description
 from vitrina.operators import factor
 from vitrina.operators.pages import parse_structured_pages
 from vitrina.plans import catalogue, ingest
+from vitrina.sources.stored import StoredTable
 from vitrina.streaming import jobs
 
 
@@ -22,7 +23,7 @@ def test_images_are_registered_once(spark, sf0001, tmp_path):
 def test_index_is_kept_and_rebuilt(spark, sf0001, tmp_path):
     path = str(tmp_path / "index")
     first = catalogue.build_catalogue_index(spark, sf0001, path).count()
-    assert first > 0 and catalogue.stored_index(spark, path).count() == first
+    assert first > 0 and StoredTable(spark, path).read().count() == first
     assert catalogue.build_catalogue_index(spark, sf0001, path).count() == first
     assert catalogue.build_catalogue_index(spark, sf0001, path, force=True).count() == first
 

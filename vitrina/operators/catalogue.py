@@ -95,8 +95,12 @@ def build_catalogue_index(valid: DataFrame, fused: DataFrame, existing: DataFram
     candidates = index_rows(valid, fused)
     if existing is None or force:
         return candidates
-    fresh = candidates.join(existing.select("product_id"), "product_id", "left_anti")
-    return existing.select(*INDEX_COLUMNS).unionByName(fresh)
+    return existing.select(*INDEX_COLUMNS).unionByName(not_indexed(candidates, existing))
+
+
+def not_indexed(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """Candidate rows whose product the index does not hold yet."""
+    return candidates.join(index.select("product_id"), "product_id", "left_anti")
 
 
 def first_image(images: DataFrame) -> DataFrame:

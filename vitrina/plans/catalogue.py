@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import price_value
-from vitrina.operators import catalogue
-from vitrina.plans.inputs import Inputs, write_parquet
-from vitrina.session import path_exists, scratch_path
+from vitrina.operators import catalogue, ingest
+from vitrina.plans import pages, retrieval
+from vitrina.plans.inputs import Inputs
+from vitrina.session import scratch_path
+from vitrina.sources.stored import StoredTable, stored_for
 
 
 def valid_catalogue_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,26 +32,47 @@ def build_catalogue_index(spark: SparkSession, data_dir: str, index_path: str |
                           force: bool = False) -> DataFrame:
     """Append valid, not yet indexed products with fused vectors to the index.
 
-    ``index_path`` names the index table; without it a fresh one is made. Every
-    run writes a whole new version beside the old ones, and readers take the
-    newest (``stored_index``), so a failed run never leaves a half-written index.
+    ``index_path`` names the index table; without it a fresh one is made. Only
+    new rows are written, unless ``force`` builds the index anew.
     """
+    table = StoredTable(spark, index_path or scratch_path(spark, "catalogue_index"))
+    add_to_index(table, Inputs(spark, data_dir).index_candidates, force)
+    return table.read()
+
+
+def add_to_index(table: StoredTable, candidates: DataFrame, force: bool = False) -> None:
+    """Stores the candidates that the index lacks; with ``force`` they become the whole index."""
+    if force or not table.exists():
+        table.replace(candidates)
+    else:
+        table.append(catalogue.not_indexed(candidates, table.read()))
+
+
+def refresh_index(spark: SparkSession, data_dir: str, index_path: str | None = None, force: bool = False) -> StoredTable:
+    """The stored index with all products of the scrape records and of newly crawled pages.
+
+    New pages are parsed, merged into the products table and their images
+    registered on the way. Rows already indexed stay as they are. Without
+    ``index_path`` the jobs over the same input tables share one index.
+    """
+    inputs = Inputs(spark, data_dir)
+    table = StoredTable(spark, index_path) if index_path else stored_for(
+        spark, data_dir, "refreshed_index", ["product_records", "product_vectors", "crawled_pages"])
+    add_to_index(table, inputs.index_candidates, force)
+    crawled = pages.scrape_products_from_pages(spark, data_dir).withColumn("record_id", F.lit(None).cast("long"))
+    valid = catalogue.valid_products(ingest.upsert_products(crawled), ingest.product_images(crawled))
+    add_to_index(table, catalogue.index_rows(valid, inputs.fused))
+    return table
+
+
+def refresh_catalogue_and_search(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Refresh the stored index, then answer all text, image and similar-product requests from it."""
     inputs = Inputs(spark, data_dir)
-    valid = catalogue.valid_products(inputs.products, inputs.images)
-    stored = index_path is not None and path_exists(spark, index_path)
-    existing = stored_index(spark, index_path) if stored and not force else None
-    result = catalogue.build_catalogue_index(valid, inputs.fused, existing, force)
-    if index_path is None:
-        return spark.read.parquet(write_parquet(spark, result, None, "catalogue_index"))
-    version = spark.read.parquet(index_path).agg(F.max("version")).first()[0] + 1 if stored else 1
-    result.write.parquet(f"{index_path}/version={version}")
-    return stored_index(spark, index_path)
-
-
-def stored_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The newest version of an index table that ``build_catalogue_index`` keeps."""
-    versions = spark.read.parquet(index_path)
-    return versions.where(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
+    index = refresh_index(spark, data_dir, index_path).read()
+    found = retrieval.answer_requests(inputs.requests, index)
+    known = inputs.raw("product_records").select("product_id", F.lit(False).alias("is_new")).distinct()
+    return found.join(known, "product_id", "left").select(
+        "request_id", "endpoint", "rank", "product_id", "merchant", "name", "score", F.coalesce("is_new", F.lit(True)).alias("is_new"))
 
 
 def catalogue_page(spark: SparkSession, data_dir: str, merchant: str | None = None, offset: int = 0,

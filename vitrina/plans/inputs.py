@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import catalogue, ingest, interactions, similarity
 from vitrina.session import cut_lineage, scratch_path
+from vitrina.sources.stored import stored_for
 from vitrina.sources.tables import read_table
 
 
@@ -34,7 +35,7 @@ class Inputs:
         survives the loss of executors, unlike a cache. ``names`` limits the
         tables written (all by default); they are written in dependency order.
         """
-        everything = ("lines", "profiles", "demographics", "products", "images", "catalogue", "cases",
+        everything = ("lines", "profiles", "demographics", "products", "images", "cases",
                       "store_product_train", "customer_store_train", "store_cosine", "store_cosine_customers")
         for name in everything:
             if not names or name in names:
@@ -118,9 +119,15 @@ class Inputs:
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        """The vector index built from scratch: valid products with a fused vector."""
-        valid = catalogue.valid_products(self.products, self.images)
-        return catalogue.index_rows(valid, self.fused)
+        """The vector index: valid products with a fused vector, stored by the first job that needs it."""
+        table = stored_for(self.spark, self.data_dir, "catalogue_index", ["product_records", "product_vectors"])
+        if not table.exists():
+            table.replace(self.index_candidates)
+        return table.read()
+
+    @property
+    def index_candidates(self) -> DataFrame:
+        return catalogue.index_rows(catalogue.valid_products(self.products, self.images), self.fused)
 
 
 def write_json_document(spark: SparkSession, df: DataFrame, output: str | None, purpose: str) -> str:

@@ -43,29 +43,42 @@ def content_self_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_retrieval(inputs.catalogue.select("product_id", "embedding"))
 
 
-def _search(inputs: Inputs, endpoint: str) -> DataFrame:
-    queries = vector_queries(inputs, endpoint).select("request_id", "query_vector", "top_k", "merchant")
-    found = retrieval.search_with_merchant(queries, inputs.catalogue)
-    return found.join(inputs.catalogue.select("product_id", "merchant", "name"), "product_id").select(
+def answer_vector_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Top products of each request by its own query vector, optionally within one merchant."""
+    queries = requests.where("query_vector is not null").select("request_id", "query_vector", "top_k", "merchant")
+    found = retrieval.search_with_merchant(queries, index)
+    return found.join(index.select("product_id", "merchant", "name"), "product_id").select(
         "request_id", "rank", "product_id", "merchant", "name", "score")
 
 
+def answer_similar_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Similar products to the viewed one, over-fetched, self dropped, merchant-filtered."""
+    viewed = requests.where("product_id is not null").select("request_id", "product_id", "merchant", "top_k")
+    queries = viewed.join(index.select("product_id", F.col("embedding").alias("query_vector")), "product_id")
+    return retrieval.search_with_merchant(queries, index, drop_product=True)
+
+
+def answer_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """Every text, image and similar-product request answered from one index, with its endpoint."""
+    searches = answer_vector_requests(requests.where(F.col("endpoint").isin("search_text", "search_image")), index)
+    similar = answer_similar_requests(requests.where(F.col("endpoint") == "similar_products"), index)
+    similar = similar.join(index.select("product_id", "merchant", "name"), "product_id")
+    return searches.unionByName(similar).join(requests.select("request_id", "endpoint"), "request_id")
+
+
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search(Inputs(spark, data_dir), "search_text")
+    inputs = Inputs(spark, data_dir)
+    return answer_vector_requests(inputs.requests_for("search_text"), inputs.catalogue)
 
 
 def image_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _search(Inputs(spark, data_dir), "search_image")
+    inputs = Inputs(spark, data_dir)
+    return answer_vector_requests(inputs.requests_for("search_image"), inputs.catalogue)
 
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar products to the viewed one, over-fetched, self dropped, merchant-filtered."""
     inputs = Inputs(spark, data_dir)
-    reqs = (inputs.requests_for("similar_products").filter(F.col("product_id").isNotNull())
-            .select("request_id", "product_id", "merchant", "top_k"))
-    queries = reqs.join(inputs.catalogue.select("product_id", F.col("embedding").alias("query_vector")),
-                        "product_id")
-    return retrieval.search_with_merchant(queries, inputs.catalogue, drop_product=True)
+    return answer_similar_requests(inputs.requests_for("similar_products"), inputs.catalogue)
 
 
 def chat_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

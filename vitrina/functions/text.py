@@ -77,6 +77,11 @@ def normalise_description(c) -> Column:
     return F.trim(F.regexp_replace(kept, r"(?U)\s+", " "))
 
 
+def description_id(c) -> Column:
+    """Product id from a description: equal for texts that differ in case, punctuation or white space only."""
+    return F.sha2(normalise_description(c), 256)
+
+
 def unit_tokens(normalised) -> Column:
     """Quantity tokens such as '500g' or '1.5l' in order of occurrence.
 

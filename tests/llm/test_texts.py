@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vitrina.llm import bpe, near_texts, packing, quality, repeated_bytes, repeated_words, token_counts, toxicity
+from vitrina.llm import anchors, bpe, near_texts, packing, quality, repeated_bytes, repeated_words, token_counts, toxicity
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 DESCRIBED = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -204,3 +204,21 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert none.select(toxicity.toxicity_scorer(none, labels, F.lit(True))(F.col("text"))).count() == 0
     assert none.select(quality.quality_scorer(none, labels, F.lit(True))(F.col("text"))).count() == 0
+
+
+def test_segments_of_an_anchor_are_compared_together(monkeypatch):
+    monkeypatch.setattr(anchors, "SLICE", 100)
+    draw = np.random.default_rng(13)
+    hashes, size = draw.integers(0, 40, 500), draw.integers(1, 30, 500)
+    groups = anchors.whole_anchors(hashes, size)
+    assert sorted(np.concatenate(groups)) == list(range(500)) and len(groups) > 10
+    assert sum(len(set(hashes[rows])) for rows in groups) == len(set(hashes))
+
+
+def test_repeats_in_a_very_long_text(spark):
+    """Five million bytes, a stretch of which an earlier and a later document hold."""
+    draw = np.random.default_rng(14)
+    long = draw.integers(97, 123, 5_000_000).astype(np.uint8).tobytes().decode()
+    docs = spark.createDataFrame([(1, long[4_000_000:4_000_200]), (2, long), (3, "<" + long[10:200_010] + ">")], "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_bytes.remove_repeated_bytes(docs).collect()}
+    assert found == {1: long[4_000_000:4_000_200], 2: long[:4_000_000] + long[4_000_200:], 3: "<>"}

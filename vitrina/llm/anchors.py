@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vitrina.session import cut_lineage
 
-SLICE = 1 << 21  # units hashed at a time
+SLICE = 1 << 19  # units hashed or compared at a time
 PACK_BYTES = 4 << 20  # of text
 MANY = 4096  # segments of one anchor that may meet in a task
 SEGMENTS, WINDOWS, PLACES = range(3)  # what a pack tells a shard
@@ -256,8 +256,8 @@ def without_repeats(packs: DataFrame, windows: Windows, judge: Callable[..., np.
     """What ``keep`` makes of the packs' rows and the spans that repeated windows cover, as ``covered`` gives them.
 
     A window repeats if it also starts anywhere else or, with ``earlier``, in a
-    document before its own. ``judge`` gets all segments of a shard whose anchors
-    are not common (their units in a row, size, anchor, anchor's hash, document
+    document before its own. ``judge`` gets all segments of some anchors that are
+    not common (their units in a row, size, anchor, anchor's hash, document
     order) and returns, unit by unit, if a window that starts there repeats.
     """
     shards = 1 + (packs.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
@@ -329,8 +329,11 @@ def without_repeats(packs: DataFrame, windows: Windows, judge: Callable[..., np.
             facts.append(np.stack([np.full(len(place), row["pack"]), *texts[:, place], *rest]))
             units.append(unpacked_units(open_up(row["units"]), wide))
         pack, text, order, start, size, anchor, hashes = np.concatenate(facts, 1)
-        repeats = judge(np.concatenate(units), size, anchor, hashes, order)
-        first = np.cumsum(size) - size
+        units, first = np.concatenate(units), np.cumsum(size) - size
+        repeats = np.zeros(len(units), bool)
+        for rows in whole_anchors(hashes, size):
+            own = ranges(first[rows], size[rows])
+            repeats[own] = judge(units[own], size[rows], anchor[rows], hashes[rows], order[rows])
         at = np.flatnonzero(repeats)
         if not len(at):
             return
@@ -351,6 +354,14 @@ def without_repeats(packs: DataFrame, windows: Windows, judge: Callable[..., np.
     return packs.join(found, "pack", "left").select("rows", "found").mapInArrow(lambda batches: keep(covered(batches, windows, earlier, shards)), kinds)
 
 
+def whole_anchors(hashes: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Segments in groups of about ``SLICE`` units; those of one anchor stay together, as only they can be equal."""
+    by = np.argsort(hashes, kind="stable")
+    opens = np.flatnonzero(np.append(True, hashes[by][1:] != hashes[by][:-1]))
+    group = (np.cumsum(size[by]) - size[by])[opens] // SLICE
+    return np.split(by, opens[1:][group[1:] != group[:-1]])
+
+
 def covered(batches: Iterator[pa.RecordBatch], windows: Windows, earlier: bool, shards: int) -> Iterator[tuple[pa.RecordBatch, list[list[int]]]]:
     """The rows of each pack, and for each text the first and next unit of every maximal run that repeated windows cover, in a row."""
     for batch in batches:

@@ -67,7 +67,23 @@ def starts_earlier(length: int, units: np.ndarray, size: np.ndarray, anchor: np.
     return repeats
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+def to_characters(data: bytes, edges: list[int]) -> list[int]:
+    """The edges of removed runs, moved outwards to where characters begin."""
+    def inside(at: int) -> bool:
+        return at < len(data) and data[at] & 0xC0 == 0x80
+
+    moved = []
+    for start, stop in zip(edges[::2], edges[1::2]):
+        while inside(start):
+            start -= 1
+        while inside(stop):
+            stop += 1
+        moved += [start, stop]
+    return moved
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", carried: tuple[str, ...] = (),
+                          characters: bool = False) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept): each text without the bytes that strings from earlier documents cover.
 
     A byte goes if a string of ``length`` bytes over it also starts in a document
@@ -75,6 +91,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     the remaining bytes, ``n_spans`` counts the maximal runs removed. A null
     text is empty, a null id comes after all others, and rows with equal ids do
     not count as earlier than each other. Columns named in ``carried`` follow.
+    With ``characters`` a character that a string covers in part goes whole, so
+    that ``kept`` stays valid text.
     """
     packs, kinds = packs_of(docs, id_col, text_col, carried)
 
@@ -83,7 +101,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
             sizes, gone, kept = [], [], []
             for text, found in zip(rows.column(0), spans):
                 data = text.as_py()
-                edges = [0, *found, len(data)]
+                edges = [0, *(to_characters(data, found) if characters else found), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 sizes.append(len(data))
                 gone.append(len(data) - len(kept[-1]))

@@ -18,13 +18,13 @@ from vitrina.session import cut_lineage
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the decision."""
     scorer = toxicity.toxicity_scorer(docs, jobs.table(spark, data_dir, "labels"), F.lit(True))
-    return docs.withColumn("found", scorer(F.col("text"))).where(F.col("found.score") < jobs.DECISION).select(*docs.columns)
+    return docs.where(scorer(F.col("text"))["score"] < jobs.DECISION)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches the decision."""
     scorer = quality.quality_scorer(docs, jobs.table(spark, data_dir, "labels"), F.lit(True))
-    return docs.withColumn("found", scorer(F.col("text"))).where(F.col("found") >= jobs.DECISION).select(*docs.columns)
+    return docs.where(scorer(F.col("text")) >= jobs.DECISION)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,20 +32,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows are told apart by a number of their own, since ids may repeat or lack.
     """
-    rows = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = near_texts.near_texts(rows, 75, 5, id_col="row").join(rows.select("row", "doc_id"), "row")
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    texts = rows.select("row", "document.doc_id", "document.text")
+    groups = near_texts.near_texts(texts, 75, 5, id_col="row").join(texts.select("row", "doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     chosen = groups.groupBy("component_id").agg(first).select("first.row")
-    return rows.join(chosen, "row", "left_semi").select(*docs.columns)
+    return rows.join(chosen, "row", "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the strings of 50 bytes that an earlier one holds; characters cut in half go whole."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    found = repeated_bytes.remove_repeated_bytes(docs, 50, carried=others)
-    whole = F.expr("make_valid_utf8(cast(kept as string))")
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(whole, "\ufffd", "")).otherwise(whole)
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = {c: f"column{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    plain = docs.select("doc_id", "text", *[docs[c].alias(name) for c, name in others.items()])
+    found = repeated_bytes.remove_repeated_bytes(plain, 50, carried=tuple(others.values()), characters=True)
+    text = F.col("kept").cast("string")
+    columns = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*[columns.get(c, F.col(others.get(c, c))).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ Three physical strategies:
   matters when one hot store links millions of customers to each other.
 * ``threshold_cosine_topk`` finds each row's nearest rows exactly by
   reading only the heads of per-column sorted lists (the threshold
-  algorithm), deepening per query until its top-n is provably settled. It
-  is the default for customer neighbours: its work follows each customer's
-  own few stores, so a store shared by millions of customers costs one sort
-  instead of a quadratic number of scored pairs.
+  algorithm), deepening per query until its top-n is provably settled.
+* ``profile_cosine_topk`` is what customer neighbours use. Rows of equal
+  direction, such as all customers who know one store only, have the same
+  similarity to every other row. They are searched for as one profile by the
+  threshold algorithm, and the profiles found are then expanded to rows. A
+  million customers of one flagship store therefore cost no more pairs than one.
 """
 
 from __future__ import annotations
@@ -274,3 +276,37 @@ def threshold_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n:
     for part in settled[1:]:
         out = out.unionByName(part)
     return out.select(F.col("q").alias(row), "rank", F.col("d").alias("neighbour_id"), F.col("s").alias("similarity"))
+
+
+def profile_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: int,
+                        queries: DataFrame | None = None) -> DataFrame:
+    """The result of ``threshold_cosine_topk``, found between profiles of rows with equal directions.
+
+    A profile goes by its smallest row id. Ranked by similarity and then by that
+    id, the first ``n`` other profiles and the row's own hold all of its ``n``
+    nearest rows, and of each profile only the first ``n + 1`` rows can be among
+    them.
+    """
+    from vitrina.session import cut_lineage
+    cells = matrix.select(F.col(row).cast("string").alias("r"), F.col(col).cast("string").alias("c"),
+                          F.col(value).cast("double").alias("v")).filter("v != 0")
+    norms = cells.groupBy("r").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
+    directed = cells.join(norms, "r").select("r", F.struct("c", F.round(F.col("v") / F.col("norm"), SCORE_DECIMALS)).alias("cell"))
+    direction = F.sha2(F.to_json(F.array_sort(F.collect_list("cell"))), 256).alias("direction")  # of one row's few columns
+    rows = cut_lineage(directed.groupBy("r").agg(direction), "directions")
+    members = cut_lineage(rows.join(rows.groupBy("direction").agg(F.min("r").alias("profile")), "direction").select("r", "profile"), "profiles")
+
+    asked = members if queries is None else members.join(
+        queries.select(F.col(row).cast("string").alias("r")).distinct(), "r", "left_semi")
+    profiles = members.select("profile").distinct().select(F.col("profile").alias("r"))
+    wanted = asked.select("profile").distinct()
+    near = threshold_cosine_topk(cells.join(profiles, "r", "left_semi"), "r", "c", "v", n, queries=wanted.select(F.col("profile").alias("r")))
+    near = near.select(F.col("r").alias("profile"), F.col("neighbour_id").alias("other"), "similarity").unionByName(
+        wanted.select("profile", F.col("profile").alias("other"), F.lit(1.0).alias("similarity")))
+    heads = top_k_per_group(members, ["profile"], [F.col("r")], n + 1).select(
+        F.col("profile").alias("other"), F.col("r").alias("neighbour_id"))
+    nearest = [F.col("similarity").desc(), F.col("neighbour_id")]
+    listed = cut_lineage(top_k_per_group(near.join(heads, "other"), ["profile"], nearest, n + 1).select(
+        "profile", "neighbour_id", "similarity"), "profile_neighbours")
+    best = top_k_per_group(asked.join(listed, "profile").filter("r != neighbour_id"), ["r"], nearest, n)
+    return best.select(F.col("r").alias(row), "rank", "neighbour_id", "similarity")

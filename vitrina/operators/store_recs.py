@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.similarity import (SCORE_DECIMALS, _assign_blocks, _stable_top, n_blocks, sparse_cosine,
-                                          threshold_cosine_topk, top_k_per_group)
+from vitrina.operators.similarity import (SCORE_DECIMALS, _assign_blocks, _stable_top, n_blocks, profile_cosine_topk,
+                                          sparse_cosine, top_k_per_group)
 
 SEGMENT_MIN_CUSTOMERS = 20
 
@@ -93,7 +93,7 @@ def user_cf_cases(cases: DataFrame, visits: DataFrame) -> DataFrame:
 
 def customer_neighbours(visits: DataFrame, n: int = 20, queries: DataFrame | None = None) -> DataFrame:
     """The ``n`` most similar other customers with positive cosine (ties by id)."""
-    return threshold_cosine_topk(visits, "customer_id", "store_id", "visits", n, queries=queries)
+    return profile_cosine_topk(visits, "customer_id", "store_id", "visits", n, queries=queries)
 
 
 def user_cf_eval_topk(cases: DataFrame, visits: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
@@ -352,7 +352,7 @@ def user_cf_live(queries: DataFrame, spend: DataFrame, profiles: DataFrame, k: i
     """
     q = queries.select("customer_id").distinct().join(spend.select("customer_id").distinct(), "customer_id",
                                                        "left_semi")
-    neighbours = threshold_cosine_topk(spend, "customer_id", "store_id", "value", n_neighbours, queries=q)
+    neighbours = profile_cosine_topk(spend, "customer_id", "store_id", "value", n_neighbours, queries=q)
     theirs = spend.select(F.col("customer_id").alias("neighbour_id"), "store_id")
     own = spend.select("customer_id", "store_id")
     raw = (neighbours.join(theirs, "neighbour_id").join(own, ["customer_id", "store_id"], "left_anti")

@@ -47,14 +47,6 @@ def index_stores(stores: DataFrame) -> DataFrame:
                            .alias("item_idx"))
 
 
-def recommend_unvisited(scored: DataFrame, train: DataFrame, k: int) -> DataFrame:
-    """Best ``k`` stores per customer outside its visited ones, from (customer_id, store_id, score)."""
-    visited = train.select("customer_id", "store_id")
-    fresh = scored.join(visited, ["customer_id", "store_id"], "left_anti")
-    best = top_k_per_group(fresh, ["customer_id"], [F.col("score").desc(), F.col("store_id")], k)
-    return best.select("customer_id", "rank", "store_id", "score")
-
-
 # ALS ---------------------------------------------------------------------------
 
 @dataclass
@@ -86,16 +78,12 @@ def train_als(train: DataFrame, rank: int = 64, reg: float = 0.01, iterations: i
 
 def score_stores(user_vectors: DataFrame, item_vectors: DataFrame, customers: DataFrame, train: DataFrame,
                  k: int) -> DataFrame:
-    """Top-k unvisited stores for ``customers`` by dot product of their vectors.
-
-    Scores come from the blocked top-k kernel with room for each customer's
-    visited stores, which are removed afterwards.
-    """
+    """Top-k unvisited stores for ``customers`` by dot product of their vectors."""
     queries = user_vectors.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    most_visited = train.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    found = dense_topk(queries, "customer_id", "vec", item_vectors, "store_id", "vec", k + int(most_visited))
-    scored = found.select(F.col("query_id").alias("customer_id"), F.col("item_id").alias("store_id"), "score")
-    return recommend_unvisited(scored, train, k)
+    visited = train.groupBy("customer_id").agg(F.collect_set("store_id").alias("visited"))
+    found = dense_topk(queries.join(visited, "customer_id", "left"), "customer_id", "vec", item_vectors, "store_id",
+                       "vec", k, excluded="visited")
+    return found.select(F.col("query_id").alias("customer_id"), "rank", F.col("item_id").alias("store_id"), "score")
 
 
 # WARP ---------------------------------------------------------------------------

@@ -149,19 +149,37 @@ def blocked_cosine_topk(matrix: DataFrame, row: str, col: str, value: str, n: in
 QUERY_CHUNK = 512
 
 
+def _places(ids: np.ndarray, wanted: list) -> tuple[np.ndarray, np.ndarray]:
+    """(row of ``wanted``, position in the sorted ``ids``) of every wanted id that is there, repeated ids included."""
+    rows = np.repeat(np.arange(len(wanted)), [len(w) for w in wanted])
+    flat = np.concatenate([np.asarray(w, dtype=object) for w in wanted])
+    first, last = np.searchsorted(ids, flat, "left"), np.searchsorted(ids, flat, "right")
+    found = last - first
+    within = np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found)
+    return np.repeat(rows, found), np.repeat(first, found) + within
+
+
 def dense_topk(queries: DataFrame, query_id: str, query_vec: str, items: DataFrame, item_id: str,
-               item_vec: str, k: int, exclude_self: bool = False, rows_per_block: int = 65536) -> DataFrame:
+               item_vec: str, k: int, exclude_self: bool = False, rows_per_block: int = 65536,
+               excluded: str | None = None) -> DataFrame:
     """Exact top-``k`` items per query by dot product (ties by item id ascending).
 
-    ``queries`` and ``items`` carry an id and an ``array<float>`` vector each.
-    With ``exclude_self`` an item whose id equals the query id is skipped.
+    ``queries`` and ``items`` carry an id and a numeric array each. With
+    ``exclude_self`` an item whose id equals the query id is skipped;
+    ``excluded`` names a column of ``queries`` with an array of further item
+    ids to skip (null skips none).
     Output columns: ``query_id``, ``rank``, ``item_id``, ``score``.
 
     Large blocks keep the replication of each side (the number of blocks of
     the other side) low; inside a block pair queries are scored in chunks
     of 512 so the score matrix stays a few hundred megabytes at most.
     """
-    q = queries.select(F.col(query_id).cast("string").alias("qid"), F.col(query_vec).alias("qv"))
+    own = F.array(F.col(query_id).cast("string")) if exclude_self else F.array().cast("array<string>")
+    listed = F.coalesce(F.col(excluded).cast("array<string>"), F.array().cast("array<string>")) if excluded else None
+    skipped = F.array_compact(own if listed is None else F.concat(own, listed))
+    skips = exclude_self or excluded is not None
+    q = queries.select(F.col(query_id).cast("string").alias("qid"), F.col(query_vec).alias("qv"),
+                       *([skipped.alias("skipped")] if skips else []))
     i = items.select(F.col(item_id).cast("string").alias("iid"), F.col(item_vec).alias("iv"))
     nq = n_blocks(q, rows_per_block)
     ni = n_blocks(i, rows_per_block)
@@ -180,8 +198,8 @@ def dense_topk(queries: DataFrame, query_id: str, query_vec: str, items: DataFra
             qm = np.stack(chunk["qv"].to_numpy()).astype(np.float64)
             scores = np.round(qm @ im.T, SCORE_DECIMALS)
             q_ids = chunk["qid"].to_numpy()
-            if exclude_self:
-                scores[np.equal.outer(q_ids, i_ids)] = -np.inf
+            if skips:
+                scores[_places(i_ids, chunk["skipped"].tolist())] = -np.inf
             top = _stable_top(scores, min(k, len(i_ids)))
             rows = np.repeat(np.arange(len(q_ids)), top.shape[1])
             picked = scores[rows, top.ravel()]

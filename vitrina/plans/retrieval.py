@@ -81,14 +81,25 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_similar_requests(inputs.requests_for("similar_products"), inputs.catalogue)
 
 
-def chat_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    queries = vector_queries(inputs, "chat_search").select("request_id", "query_vector", "merchant", "min_price",
-                                                           "max_price", "city")
+def answer_chat_requests(inputs: Inputs, requests: DataFrame) -> DataFrame:
+    """Product candidates of each conversational request."""
+    queries = requests.where("query_vector is not null").select("request_id", "query_vector", "merchant", "min_price",
+                                                                "max_price", "city")
     cities = features.product_cities(inputs.lines, inputs.profiles)
     return retrieval.chat_candidates(queries, inputs.catalogue, cities)
 
 
+def chat_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return answer_chat_requests(inputs, inputs.requests_for("chat_search"))
+
+
+def chat_answers(inputs: Inputs, picks: DataFrame) -> DataFrame:
+    """Product cards of the products (request_id, product_id) that an assistant picked for its answers."""
+    candidates = answer_chat_requests(inputs, inputs.requests_for("chat_search"))
+    return retrieval.product_cards(picks, candidates, inputs.catalogue, inputs.images)
+
+
 def random_product_topk(spark: SparkSession, data_dir: str, k: int = CONTENT_K, seed: int = 42) -> DataFrame:
     """k other catalogue products per product, drawn uniformly and reproducibly."""
     return random_products(Inputs(spark, data_dir).catalogue, k, seed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.geo import haversine_km
 from vitrina.functions.text import normalise_customer, title_case
-from vitrina.operators import features, interactions, store_recs
+from vitrina.operators import features, interactions, sequences, store_recs
 from vitrina.operators.similarity import top_k_per_group
 from vitrina.plans.inputs import Inputs
 
@@ -165,3 +165,8 @@ def nearest_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["request_id", F.col("rank").cast("int").alias("rank"), "store_id",
             F.col("store_merchant").alias("merchant"), "display_name", "address", "distance_km"]
     return near.select(*cols).unionByName(first.select(*cols))
+
+
+def trip_next_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where customers go next on a shopping trip, for every store."""
+    return sequences.next_stores(Inputs(spark, data_dir).lines)

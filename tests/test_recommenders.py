@@ -170,3 +170,19 @@ def test_threshold_neighbours_equal_the_full_search(spark):
         return sorted((r[0], r[1], r[2], round(r[3], 9)) for r in frame.collect())
 
     assert key(fast) == key(full)
+
+
+def test_item_based_lists_do_not_depend_on_blocks(spark):
+    stores = [f"s{n}" for n in range(9)]
+    trains = [["s1"], ["s1"], ["s1", "s4"], ["s8", "x"], ["s0", "s2", "s5"]]
+    cases = spark.createDataFrame([(f"c{n}", t, ["s7"]) for n, t in enumerate(trains)], "customer_id string, train_stores array<string>, new_stores array<string>")
+    cosine = {(a, b): round(1 / (2 + abs(i - j)), 3) for i, a in enumerate(stores[:7]) for j, b in enumerate(stores[:7]) if i != j}
+    similarity = spark.createDataFrame([(*pair, c) for pair, c in cosine.items()], "store_a string, store_b string, cosine double")
+    universe = spark.createDataFrame([(s,) for s in stores], "store_id string")
+    expected = set()
+    for n, train in enumerate(trains):
+        scores = {s: -1.0 if s in train else round(sum(cosine.get((t, s), 0.0) for t in train), 12) for s in stores}
+        best = sorted(stores, key=lambda s: (-scores[s], s))[:8]
+        expected |= {(f"c{n}", rank, s, scores[s]) for rank, s in enumerate(best, 1)}
+    for blocks in ({}, {"sets_per_block": 2, "stores_per_block": 4}):
+        assert {tuple(r) for r in store_recs.item_cf_eval_topk(cases, universe, similarity, 8, **blocks).collect()} == expected

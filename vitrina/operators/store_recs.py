@@ -17,6 +17,7 @@ from vitrina.operators.similarity import (SCORE_DECIMALS, _assign_blocks, _stabl
                                           sparse_cosine, top_k_per_group)
 
 SEGMENT_MIN_CUSTOMERS = 20
+SETS_AT_ONCE = 1024  # sets of train stores that are scored together against a block of stores
 
 
 def cases_with_store_in(cases: DataFrame, universe: DataFrame, column: str = "new_stores") -> DataFrame:
@@ -33,27 +34,37 @@ def relevant_in_universe(cases: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def item_cf_eval_topk(cases: DataFrame, universe: DataFrame, similarity: DataFrame, k: int = 10,
-                      cases_per_block: int = 2048, stores_per_block: int = 4096) -> DataFrame:
+                      sets_per_block: int = 65536, stores_per_block: int = 4096) -> DataFrame:
     """Rank every universe store by summed similarity to the case's train stores.
 
     The case's own train stores score -1, stores without any similarity 0;
     both stay in the ranking. Ties by store_id. Cases with no train store or
     no new store in the universe are skipped.
+
+    A list depends on the train stores only, so cases with equal ones share
+    it. The similarities are copied once per ``sets_per_block`` different sets.
     """
     stores = universe.select("store_id").distinct()
     kept = cases_with_store_in(cases_with_store_in(cases, stores, "train_stores"), stores, "new_stores")
-    kept = kept.select("customer_id", "train_stores")
+    kept = kept.select("customer_id", "train_stores", F.sha2(F.to_json("train_stores"), 256).alias("set_id"))
+    sets = kept.select("set_id", "train_stores").dropDuplicates(["set_id"])
     sims = similarity.select(F.col("store_a"), F.col("store_b").alias("store_id"), "cosine")
     # Universe stores with their similarity column (stores without pairs keep one null row).
     columns = stores.join(sims, "store_id", "left")
-    nq = n_blocks(kept, cases_per_block)
+    nq = n_blocks(sets, sets_per_block)
     ns = n_blocks(stores, stores_per_block)
-    left = _assign_blocks(kept, "customer_id", "qb", "ib", nq, ns)
+    left = _assign_blocks(sets, "set_id", "qb", "ib", nq, ns)
     right = _assign_blocks(columns, "store_id", "ib", "qb", ns, nq)
 
+    def places(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Positions of the wanted ids among the sorted ``ids``, without those that aren't there."""
+        found = np.searchsorted(ids, wanted)
+        within = found < len(ids)
+        return found[within][ids[found[within]] == wanted[within]]
+
     def kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"customer_id": [], "store_id": [], "score": []})
+            return pd.DataFrame({"set_id": [], "store_id": [], "score": []})
         cand = np.sort(c["store_id"].unique())
         known = c.dropna(subset=["store_a"])
         rows = np.sort(known["store_a"].unique()) if len(known) else np.array([], dtype=object)
@@ -61,28 +72,27 @@ def item_cf_eval_topk(cases: DataFrame, universe: DataFrame, similarity: DataFra
         if len(known):
             m[np.searchsorted(rows, known["store_a"].to_numpy()),
               np.searchsorted(cand, known["store_id"].to_numpy())] = known["cosine"].to_numpy()
-        indicator = np.zeros((len(q), len(rows)))
-        train_mask = np.zeros((len(q), len(cand)), dtype=bool)
-        for n, train in enumerate(q["train_stores"].to_numpy()):
-            train = np.asarray(train, dtype=object)
-            if len(rows):
-                pos = np.searchsorted(rows, train)
-                ok = (pos < len(rows)) & (rows[np.minimum(pos, len(rows) - 1)] == train)
-                indicator[n, pos[ok]] = 1.0
-            pos = np.searchsorted(cand, train)
-            ok = (pos < len(cand)) & (cand[np.minimum(pos, len(cand) - 1)] == train)
-            train_mask[n, pos[ok]] = True
-        scores = np.round(indicator @ m, SCORE_DECIMALS)
-        scores[train_mask] = -1.0
-        top = _stable_top(scores, min(k, len(cand)))
-        idx = np.repeat(np.arange(len(q)), top.shape[1])
-        return pd.DataFrame({"customer_id": q["customer_id"].to_numpy()[idx], "store_id": cand[top.ravel()],
-                             "score": scores[idx, top.ravel()]})
+        parts = []
+        for start in range(0, len(q), SETS_AT_ONCE):
+            chunk = q.iloc[start:start + SETS_AT_ONCE]
+            indicator = np.zeros((len(chunk), len(rows)))
+            train_mask = np.zeros((len(chunk), len(cand)), dtype=bool)
+            for n, train in enumerate(chunk["train_stores"].to_numpy()):
+                train = np.asarray(train, dtype=object)
+                indicator[n, places(rows, train)] = 1.0
+                train_mask[n, places(cand, train)] = True
+            scores = np.round(indicator @ m, SCORE_DECIMALS)
+            scores[train_mask] = -1.0
+            top = _stable_top(scores, min(k, len(cand)))
+            idx = np.repeat(np.arange(len(chunk)), top.shape[1])
+            parts.append(pd.DataFrame({"set_id": chunk["set_id"].to_numpy()[idx], "store_id": cand[top.ravel()],
+                                       "score": scores[idx, top.ravel()]}))
+        return pd.concat(parts, ignore_index=True)
 
     local = (left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib"))
-             .applyInPandas(kernel, "customer_id string, store_id string, score double"))
-    best = top_k_per_group(local, ["customer_id"], [F.col("score").desc(), F.col("store_id")], k)
-    return best.select("customer_id", "rank", "store_id", "score")
+             .applyInPandas(kernel, "set_id string, store_id string, score double"))
+    best = top_k_per_group(local, ["set_id"], [F.col("score").desc(), F.col("store_id")], k)
+    return kept.select("customer_id", "set_id").join(best, "set_id").select("customer_id", "rank", "store_id", "score")
 
 
 def user_cf_cases(cases: DataFrame, visits: DataFrame) -> DataFrame:

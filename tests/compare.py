@@ -11,6 +11,10 @@ RAW_TABLES = ["invoice_lines", "store_profile_rows", "store_registry", "customer
               "crawled_pages", "product_vectors", "favorite_actions", "request_log", "chat_runs"]
 
 
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from vitrina.operators import retrieval as operators
 from vitrina.operators.similarity import dense_topk
 from vitrina.plans import favourites, retrieval
@@ -48,6 +48,11 @@ def test_excluded_items_make_room_for_the_next(spark):
         assert [r["item_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == [i for _, i in left]
 
 
+def test_no_queries_have_no_results(spark):
+    rows = spark.createDataFrame([("a", [1.0, 0.0])], "id string, vec array<double>")
+    assert dense_topk(rows.where("id = 'b'"), "id", "vec", rows, "id", "vec", 5).collect() == []
+
+
 def test_cards_only_for_products_the_search_found(spark):
     picks = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (1, "made up"), (2, "a"), (None, "a"), (2, None)], "request_id long, product_id string")
     candidates = spark.createDataFrame([(1, "a", 0.5), (1, "c", 0.4), (2, "b", 0.3)], "request_id long, product_id string, score double")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.catalogue import product_category
 from vitrina.operators.pages import parse_heuristic_pages
 from vitrina.operators import pages, scenarios
+from vitrina.plans import streams
 from vitrina.sources.tables import SCHEMAS, stream_table
 from vitrina.streaming import jobs
 
@@ -149,6 +150,13 @@ def test_favourites_stream_equals_batch_with_late_and_repeated_events(spark, tmp
     assert got == want == [("s1", "p1", t(1)), ("s1", "p2", t(3)), ("s2", "p2", t(5))]
 
 
+def test_streams_read_tables_that_are_folders(spark, tmp_path):
+    at = T0 + dt.timedelta(hours=1)
+    events = spark.createDataFrame([(n, f"s{n}", "p1", "add", at, at) for n in range(6)], SCHEMAS["favorite_actions"])  # made up for the test
+    events.repartition(3).write.parquet(str(tmp_path / "favorite_actions.parquet"))
+    assert sorted(r["session_id"] for r in streams.favorites_state(spark, str(tmp_path)).collect()) == [f"s{n}" for n in range(6)]
+
+
 def test_page_import_skips_known_products(spark, sf0001, tmp_path):
     from vitrina.sources.tables import read_table
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")

@@ -64,7 +64,7 @@ def item_cf_eval_topk(cases: DataFrame, universe: DataFrame, similarity: DataFra
 
     def kernel(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"set_id": [], "store_id": [], "score": []})
+            return pd.DataFrame({"set_id": [], "store_id": [], "score": []}, dtype=object)
         cand = np.sort(c["store_id"].unique())
         known = c.dropna(subset=["store_a"])
         rows = np.sort(known["store_a"].unique()) if len(known) else np.array([], dtype=object)

@@ -9,10 +9,8 @@ result does not change.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vitrina.functions.text import strip_ws
 from vitrina.operators.ingest import CLEAN_LINE_COLUMNS, clean_invoice_lines
@@ -83,7 +81,6 @@ def imported_pages(spark: SparkSession, output: str) -> DataFrame:
 
 # Favourites ------------------------------------------------------------------
 
-FAVORITE_STATE_SCHEMA = "last_delete_ts timestamp_ntz, last_delete_id long, add_ts array<timestamp_ntz>, add_id array<long>"
 FAVORITE_OUTPUT_SCHEMA = "session_id string, product_id string, is_favourite boolean, added_at timestamp_ntz"
 
 
@@ -113,48 +110,20 @@ def favourites_batch(events: DataFrame) -> DataFrame:
     return after.groupBy(*key).agg(F.min("event_ts").alias("added_at"))
 
 
-def _favourite_update(key, frames, state):
-    """Fold new add/delete events of one key into its state and emit the key's status.
-
-    State: the latest delete (ts, id) and the adds after it. A late delete
-    that is newer than the stored one drops the adds before it; a late add
-    older than the stored delete is irrelevant.
-    """
-    if state.exists:
-        del_ts, del_id, add_ts, add_id = state.get
-        adds = set(zip(list(add_ts), list(add_id)))
-        last_delete = (del_ts, del_id) if del_ts is not None else None
-    else:
-        adds, last_delete = set(), None
-    for pdf in frames:
-        for ts, eid, action in zip(pdf["event_ts"], pdf["event_id"], pdf["action"]):
-            stamp = (pd.Timestamp(ts).to_pydatetime(), int(eid))
-            if action == "delete":
-                if last_delete is None or stamp > last_delete:
-                    last_delete = stamp
-            elif action == "add":
-                adds.add(stamp)
-    if last_delete is not None:
-        adds = {a for a in adds if a > last_delete}
-    ordered = sorted(adds)
-    state.update((last_delete[0] if last_delete else None, last_delete[1] if last_delete else None,
-                  [a[0] for a in ordered], [a[1] for a in ordered]))
-    yield pd.DataFrame({"session_id": [key[0]], "product_id": [key[1]], "is_favourite": [bool(ordered)],
-                        "added_at": [ordered[0][0] if ordered else None]})
-
-
 def maintain_favourites(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str) -> None:
     """Keep each (session, product) favourite status in streaming state.
 
-    The per-key fold is idempotent (adds form a set, deletes keep the
-    latest), so exact copies of an event need no separate deduplication
-    state, and events may arrive in any order. Each batch writes the status
-    of the keys it touched.
+    The state of a key is its latest delete and the set of its adds, so exact
+    copies of an event need no separate deduplication state, and events may
+    arrive in any order. Each batch writes the status of the keys it touched.
     """
-    events = favourite_events(stream)
-    updates = (events.groupBy("session_id", "product_id")
-               .applyInPandasWithState(_favourite_update, FAVORITE_OUTPUT_SCHEMA, FAVORITE_STATE_SCHEMA, "update",
-                                       GroupStateTimeout.NoTimeout))
+    order = F.struct("event_ts", "event_id")
+    state = favourite_events(stream).groupBy("session_id", "product_id").agg(
+        F.max(F.when(F.col("action") == "delete", order)).alias("last_delete"),
+        F.collect_set(F.when(F.col("action") == "add", order)).alias("adds"))
+    after = F.filter("adds", lambda add: F.col("last_delete").isNull() | (add > F.col("last_delete")))
+    updates = state.select("session_id", "product_id", (F.size(after) > 0).alias("is_favourite"),
+                           F.array_min(after)["event_ts"].alias("added_at"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         run = run_of(spark, output, checkpoint)

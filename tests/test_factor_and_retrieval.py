@@ -104,3 +104,18 @@ def test_warp_with_several_customer_blocks_still_learns(spark):
     recs = factor.score_stores(warp.user_vectors, warp.item_vectors, cases, train, 5)
     assert recs.select("customer_id").distinct().count() == cases.count()
     assert hit_rate(spark, recs, cases) > random_hr + 0.2
+
+
+def test_warp_trains_side_by_side_before_blocks_are_full():
+    cfg = factor.WarpConfig(users_per_block=20_000)
+    assert [factor.customer_blocks(n, cfg) for n in (0, 2_000, 11_000, 100_000, 1_000_000)] == [1, 1, 4, 12, 50]
+
+
+def test_warp_learns_side_features(spark):
+    train, cases = planted(spark)
+    block = F.array(F.substring("id", 1, 2)).alias("features")
+    stores = train.select(F.col("store_id").alias("id")).distinct().select(F.col("id").alias("store_id"), block)
+    customers = train.select(F.col("customer_id").alias("id")).distinct().where("id != 'b0c00'").select(F.col("id").alias("customer_id"), block)
+    warp = factor.train_warp(train, factor.WarpConfig(components=16, epochs=20, users_per_block=50), stores, customers)
+    assert warp.user_vectors.where("vec[16] = 1").count() == cases.count()
+    assert hit_rate(spark, factor.score_stores(warp.user_vectors, warp.item_vectors, cases, train, 5), cases) > 0.6

@@ -7,6 +7,7 @@ import pytest
 
 from compare import data_dir
 from vitrina.operators import retrieval as operators
+from vitrina.operators import similarity
 from vitrina.operators.similarity import dense_topk
 from vitrina.plans import favourites, retrieval
 from vitrina.plans.inputs import Inputs
@@ -53,6 +54,15 @@ def test_no_queries_have_no_results(spark):
     assert dense_topk(rows.where("id = 'b'"), "id", "vec", rows, "id", "vec", 5).collect() == []
 
 
+def test_long_lists_are_found_in_smaller_blocks(spark, monkeypatch):
+    asked = []
+    blocks = similarity.n_blocks
+    monkeypatch.setattr(similarity, "n_blocks", lambda df, rows: asked.append(rows) or blocks(df, rows))
+    rows = spark.createDataFrame([(f"i{n}", [float(n), 1.0]) for n in range(20)], "id string, vec array<double>")
+    found = dense_topk(rows, "id", "vec", rows, "id", "vec", 1000)
+    assert asked == [2000, 65536] and found.count() == 400
+
+
 def test_cards_only_for_products_the_search_found(spark):
     picks = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (1, "made up"), (2, "a"), (None, "a"), (2, None)], "request_id long, product_id string")
     candidates = spark.createDataFrame([(1, "a", 0.5), (1, "c", 0.4), (2, "b", 0.3)], "request_id long, product_id string, score double")

@@ -6,7 +6,7 @@ from threading import Barrier
 
 import pytest
 
-from vitrina.plans import factor_models
+from vitrina.plans import factor_models, store_models
 from vitrina.session import side_by_side
 
 
@@ -36,3 +36,17 @@ def test_configurations_of_a_grid_train_at_the_same_time(spark, sf0001, monkeypa
     monkeypatch.setattr(factor_models, "GRID", {"als": [(32, 0.5), (64, 0.25)], "warp": [(32, 0.5), (64, 0.5)]})
     rows = factor_models.hyperparameter_grid(spark, sf0001).collect()
     assert [(r["family"], r["factors"]) for r in rows if r["is_best"]] == [("als", 32), ("warp", 64)] and len(rows) == 4
+
+
+def test_stored_models_train_at_the_same_time(spark, sf0001, monkeypatch, tmp_path):
+    together = Barrier(5, timeout=60)
+    trained = []
+
+    def train(self, model):
+        together.wait()
+        trained.append(model)
+        self.table(model).replace(spark.createDataFrame([(model, "store", "s", [1.0], 0.0)], "model string, kind string, entity_id string, vector array<float>, bias double"))
+
+    monkeypatch.setattr(store_models.StoreModels, "_train", train)
+    found = store_models.train_store_models(spark, sf0001, str(tmp_path / "models"))
+    assert found.count() == 5 and sorted(trained) == sorted(store_models.MODELS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from vitrina.operators import factor, retrieval, store_recs
+from vitrina.operators import factor, retrieval, similarity, store_recs
 from vitrina.operators.metrics import ranking_metrics
 from vitrina.plans.inputs import Inputs
 from vitrina.plans.retrieval import vector_queries
@@ -75,6 +75,21 @@ def test_approximate_search_recall(spark, sf001):
     assert scored.filter(F.abs(F.col("score") - F.col("exact")) > 1e-5).count() == 0
 
 
+def test_scores_held_at_once_do_not_grow_with_the_items():
+    assert all(similarity.queries_at_once(n) * n <= similarity.SCORES_HELD for n in (1, 5_000, 65_536, 1_000_000))
+    assert similarity.queries_at_once(0) == similarity.QUERY_CHUNK and similarity.queries_at_once(10 ** 9) == 1
+
+
+def test_search_in_several_chunks_finds_the_best_of_all_items(spark):
+    rng = np.random.default_rng(3)
+    items, asked = rng.random((5000, 4)).round(3), rng.random((900, 4)).round(3)  # 400 queries fit in a chunk
+    index = spark.createDataFrame([(f"p{n:04d}", v.tolist()) for n, v in enumerate(items)], "product_id string, embedding array<double>")
+    queries = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(asked)], "request_id long, query_vector array<float>")
+    best = retrieval.exact_topk(queries, index, 1).toPandas().sort_values("request_id")
+    scores = asked.astype(np.float32).astype(float) @ items.T
+    assert len(best) == 900 and np.allclose(best["score"], scores.max(axis=1))
+
+
 def test_rule_relevance_gives_the_same_metrics_as_relevant_pairs(spark, sf001):
     from vitrina.operators import catalogue, metrics
     from vitrina.plans.retrieval import self_retrieval

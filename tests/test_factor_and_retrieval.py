@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from vitrina.operators import factor, retrieval, similarity, store_recs
@@ -134,3 +136,22 @@ def test_warp_learns_side_features(spark):
     warp = factor.train_warp(train, factor.WarpConfig(components=16, epochs=20, users_per_block=50), stores, customers)
     assert warp.user_vectors.where("vec[16] = 1").count() == cases.count()
     assert hit_rate(spark, factor.score_stores(warp.user_vectors, warp.item_vectors, cases, train, 5), cases) > 0.6
+
+
+def test_a_training_task_hands_on_one_sum_of_the_shared_vectors_for_all_its_blocks():
+    cfg = factor.WarpConfig(components=4, local_epochs=1)
+    visits = {"items": [[0, 1], [1, 2], [3]], "weights": [[1.0, 2.0], [1.0, 1.0], [3.0]], "side": [None] * 3}
+    packed = [factor._first_block(cfg, 0)(pd.DataFrame({"block": n, "idx": [n, n + 2, n + 4], **visits})) for n in (0, 1)]
+    stores, nothing = factor._init(6, 4, 1, 0.0), np.zeros((1, 5), np.float32)
+    params = {"item_side": np.zeros((6, 1), np.int64), "V": stores, "AV": np.ones_like(stores),
+              "S": nothing, "AS": nothing + 1, "G": nothing, "AG": nothing + 1}
+
+    def trained(blocks):
+        batch = pa.RecordBatch.from_pandas(pd.concat(blocks), preserve_index=False)
+        rows = [row for out in factor._warp_round(params, cfg, 0)(iter([batch])) for row in out.to_pylist()]
+        return [r for r in rows if r["name"] is None], pd.DataFrame([r for r in rows if r["name"]])
+
+    customers, together = trained(packed)
+    assert [r["block"] for r in customers] == [0, 1] and len(together) == 1
+    apart = pd.concat([trained([own])[1] for own in packed])
+    assert len(apart) == 2 and factor._average(apart).equals(factor._average(together))

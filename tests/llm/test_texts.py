@@ -194,6 +194,17 @@ def test_scores_separate_documents_kept_aside(spark):
     assert ((judged["quality_score"] >= 0.5) == (judged["quality"] == 1)).mean() > 0.95
 
 
+def test_the_quality_vocabulary_counts_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality, "WORDS", 3)
+    monkeypatch.setattr(quality, "WORDS_HELD", 2)
+    vocabularies, vectors = [], quality.word_vectors
+    monkeypatch.setattr(quality, "word_vectors", lambda docs, tokens, column: vocabularies.append(tokens.words) or vectors(docs, tokens, column))
+    docs = spark.createDataFrame([(1, "olive lemon"), (2, "pear fig pear"), (3, "pear plum pear"), (4, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    quality.quality_scorer(docs, labels, F.lit(True))
+    assert vocabularies == [["<a1>", "pear", "<a0>"]]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.encode_texts(none, RANKS).count() == 0

@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from vitrina.llm.bpe import in_batches
 from vitrina.llm.examples import labelled_sample
 
 WORDS = 1000
+WORDS_HELD = 500_000  # different tokens that a task counts before it hands them on
 SIZE = 48  # of a word vector
 NEIGHBOURS = 2
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -65,23 +68,30 @@ class Tokens(dict):
         return ids
 
 
-def frequent_words(sample: DataFrame) -> list[str]:
-    """The most frequent tokens and shapes of the sample."""
+def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """The most frequent tokens and shapes of all documents."""
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words = TOKEN.findall(text)
-                found.update(words)
-                found[REPEATED] += sum(a == b for a, b in zip(words, words[1:]))
+    def told(found: Counter) -> Iterator[pa.RecordBatch]:
         shapes = Counter()
         for word, n in found.items():
             shapes[word if word == REPEATED else shape_of(word)] += n
         return in_batches(iter((found | shapes).items()), schema, lambda row: 40)
 
-    top = sample.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = TOKEN.findall(text or "")
+                found.update(words)
+                found[REPEATED] += sum(map(eq, words, islice(words, 1, None)))
+                if len(found) > WORDS_HELD:
+                    yield from told(found)
+                    found = Counter()
+        yield from told(found)
+
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    top = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [row["word"] for row in top.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
 
 
@@ -175,12 +185,12 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, usable: Column, label_col
     """Makes a column of scores from a column of whole texts: how likely the label is 1.
 
     The network learns from at most ``most_examples`` labelled documents whose
-    label row is ``usable``; word vectors come from all documents. Null and
-    empty texts get the score of a text without words. Without any label every
-    score is 0.5.
+    label row is ``usable``; the vocabulary and its vectors come from all
+    documents. Null and empty texts get the score of a text without words.
+    Without any label every score is 0.5.
     """
     sample = labelled_sample(docs, labels, label_col, usable, most_examples, id_col, text_col)
-    tokens = Tokens(frequent_words(sample))
+    tokens = Tokens(frequent_words(docs, text_col))
     vectors = word_vectors(docs, tokens, text_col)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from vitrina.plans import retrieval, store_evaluation
 from vitrina.plans.inputs import Inputs
 
@@ -28,3 +30,10 @@ def test_no_cartesian_or_nested_loop_joins_in_store_and_vector_plans(spark, sf00
     for frame in frames:
         plan = physical(frame)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan[:2000]
+
+
+@pytest.mark.parametrize("job", [
+    store_evaluation.user_cf_eval_topk,
+])
+def test_jobs_with_many_reads_of_the_lines_do_not_clean_them_each_time(spark, sf0001, job):
+    assert not [path for path in job(spark, sf0001).inputFiles() if "invoice_lines" in path]

@@ -93,6 +93,12 @@ def user_cf_lists(inputs: Inputs, k: int = DEFAULT_K) -> DataFrame:
     return store_recs.user_cf_eval_topk(inputs.cases, inputs.customer_store_train, k)
 
 
+def user_cf_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """Inputs whose cases and visits are written once, as the neighbour search reads them many times."""
+    inputs = Inputs(spark, data_dir).write_lines("customer_id", "store_id", "invoice_id", "issued_on")
+    return inputs.materialise("cases", "customer_store_train")
+
+
 def popularity_lists(inputs: Inputs, k: int = DEFAULT_K) -> DataFrame:
     popularity = interactions.store_popularity(inputs.lines, inputs.split)
     return store_recs.popularity_topk(inputs.cases, popularity, inputs.store_universe, k)
@@ -107,7 +113,7 @@ def item_cf_eval_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_cf_eval_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_cf_lists(Inputs(spark, data_dir))
+    return user_cf_lists(user_cf_inputs(spark, data_dir))
 
 
 def store_popularity_topk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ def model_universe(inputs: Inputs, model: str) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-case metrics of the user-based CF lists at k = 10."""
-    inputs = Inputs(spark, data_dir)
+    inputs = user_cf_inputs(spark, data_dir)
     kept, relevant = model_cases(inputs, "user_cf")
     lists = user_cf_lists(inputs)
     return metrics.ranking_metrics(lists, relevant, kept, "customer_id", "store_id", DEFAULT_K)

@@ -109,7 +109,8 @@ def demographic_lists(inputs: Inputs, k: int = DEFAULT_K) -> DataFrame:
 
 
 def item_cf_eval_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_cf_lists(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir).write_lines("customer_id", "store_id", "product_id", "qty", "issued_on")
+    return item_cf_lists(inputs.materialise("cases", "store_product_train"))
 
 
 def user_cf_eval_topk(spark: SparkSession, data_dir: str) -> DataFrame:

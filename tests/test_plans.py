@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from vitrina.plans import retrieval, store_evaluation
+from vitrina.plans import retrieval, store_evaluation, stores
 from vitrina.plans.inputs import Inputs
 
 
@@ -37,6 +37,7 @@ def test_no_cartesian_or_nested_loop_joins_in_store_and_vector_plans(spark, sf00
     store_evaluation.ranking_metrics,
     store_evaluation.list_diversity,
     store_evaluation.item_cf_eval_topk,
+    stores.user_cf_live,
 ])
 def test_jobs_with_many_reads_of_the_lines_do_not_clean_them_each_time(spark, sf0001, job):
     assert not [path for path in job(spark, sf0001).inputFiles() if "invoice_lines" in path]

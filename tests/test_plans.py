@@ -38,6 +38,7 @@ def test_no_cartesian_or_nested_loop_joins_in_store_and_vector_plans(spark, sf00
     store_evaluation.list_diversity,
     store_evaluation.item_cf_eval_topk,
     stores.user_cf_live,
+    stores.store_recs_in_city,
 ])
 def test_jobs_with_many_reads_of_the_lines_do_not_clean_them_each_time(spark, sf0001, job):
     assert not [path for path in job(spark, sf0001).inputFiles() if "invoice_lines" in path]

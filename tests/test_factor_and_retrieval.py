@@ -155,3 +155,7 @@ def test_a_training_task_hands_on_one_sum_of_the_shared_vectors_for_all_its_bloc
     assert [r["block"] for r in customers] == [0, 1] and len(together) == 1
     apart = pd.concat([trained([own])[1] for own in packed])
     assert len(apart) == 2 and factor._average(apart).equals(factor._average(together))
+
+
+def test_als_gives_all_cores_customers_to_solve():
+    assert [factor.als_customer_blocks(n) for n in (0, 10_000, 120_000, 1_200_000, 6_000_000)] == [4, 4, 24, 24, 120]

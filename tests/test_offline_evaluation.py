@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from vitrina.operators import interactions
 from vitrina.plans import factor_models, offline, store_evaluation
 from vitrina.plans.inputs import Inputs
 
@@ -37,6 +38,13 @@ def test_lists_of_all_k_measure_like_each_alone(spark, sf0001, evaluated):
             assert all(together[c] == pytest.approx(alone[c], abs=1e-12) for c in ("n_cases", "precision", "recall", "ndcg", "hit_rate", "coverage", "diversity"))
 
 
+def test_popularity_is_ranked_once_for_all_k(spark, sf0001, monkeypatch):
+    ranked, rank = [], interactions.store_popularity
+    monkeypatch.setattr(interactions, "store_popularity", lambda *given: ranked.append(given) or rank(*given))
+    rows = offline.store_model_rows(Inputs(spark, sf0001), offline.SWEEP_KS, "popularity", None, novelty=False)
+    assert [row[2] for row in rows] == offline.SWEEP_KS and len(ranked) == 1
+
+
 def test_look_ups_read_what_was_stored(spark, sf0001, evaluated, monkeypatch):
     monkeypatch.setattr(offline, "offline_evaluation", None)  # nothing may be evaluated again
     path, rows = evaluated

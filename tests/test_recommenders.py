@@ -36,6 +36,21 @@ def test_diversity_leaves_out_single_item_lists_and_counts_missing_pairs_as_zero
     assert math.isclose(rows[0]["diversity"], (0.5 + 1 + 1) / 3)
 
 
+def test_diversity_at_every_k_is_that_of_the_cut_lists(spark):
+    lists = spark.createDataFrame(
+        [("q", 1, "a"), ("q", 2, "b"), ("q", 3, "unknown"), ("q", 4, None), ("short", 1, "b"), ("short", 2, "twice"), ("one", 1, "a"), (None, 1, "a"), (None, 2, "b")],
+        "q string, rank int, item string")
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.6, 0.8]), ("twice", [0.0, 1.0]), ("twice", [1.0, 0.0]), (None, [1.0, 1.0]), ("empty", None)],
+                                    "item_id string, vec array<float>")
+    sims = spark.createDataFrame([("a", "b", 0.6), ("b", "twice", 0.8), ("b", "twice", 0.6), ("a", None, 1.0)], "item_a string, item_b string, sim double")
+    for measure, source in ((metrics.vector_list_diversity, vectors), (metrics.list_diversity, sims)):
+        got = {(r["q"], r["k"]): (round(r["diversity"], 6), r["n_pairs"]) for r in measure(lists, source, "q", "item", [1, 2, 4]).collect()}
+        assert got == {("q", 2): (0.4, 1), ("q", 4): (round(5.4 / 6, 6), 6), ("short", 2): (0.3, 2), ("short", 4): (0.3, 2)}
+        for k in (1, 2, 4):
+            alone = measure(lists.where(f"rank <= {k}"), source, "q", "item").collect()
+            assert {r["q"]: (round(r["diversity"], 6), r["n_pairs"]) for r in alone} == {q: found for (q, at), found in got.items() if at == k}
+
+
 def test_novelty_is_zero_for_an_item_in_every_list(spark):
     lists = spark.createDataFrame([("q1", 1, "a"), ("q2", 1, "a")], "q string, rank int, item string")
     queries = spark.createDataFrame([("q1",), ("q2",), ("q3",)], "q string")
@@ -104,6 +119,18 @@ def test_popularity_cut_at_twice_k_before_removing_visits(spark):
     assert lists == {"c2": "s1"}
 
 
+def test_popularity_lists_of_several_k_equal_each_alone(spark):
+    cases = spark.createDataFrame([("c1", ["s1", "s2"], ["s5"]), ("c2", ["s9"], ["s1", None]), ("c3", [], ["s2"]), ("c4", ["s1"], ["s9"]), ("c5", ["s1"], [])], CASES)
+    popularity = spark.createDataFrame([*((f"s{i}", 10 - i, i) for i in range(1, 6)), (None, 1, 6)], "store_id string, n_customers bigint, rank int")
+    for universe in (popularity.select("store_id"), popularity.select("store_id").limit(0)):
+        together = store_recs.popularity_topk(cases, popularity, universe, [1, 2, 10]).collect()
+        for k in (1, 2, 10):
+            alone = store_recs.popularity_topk(cases, popularity, universe, k)
+            assert alone.columns == ["customer_id", "rank", "store_id", "score"]
+            assert sorted(map(tuple, alone.collect())) == sorted(tuple(r)[:4] for r in together if r["k"] == k)
+    assert together == []
+
+
 def test_random_lists_are_reproducible_under_any_partitioning(spark):
     cases = spark.createDataFrame([(f"c{i}", ["s0"], ["s1"]) for i in range(30)], CASES)
     universe = spark.createDataFrame([(f"s{i}",) for i in range(12)], "store_id string")

@@ -42,3 +42,11 @@ def test_no_cartesian_or_nested_loop_joins_in_store_and_vector_plans(spark, sf00
 ])
 def test_jobs_with_many_reads_of_the_lines_do_not_clean_them_each_time(spark, sf0001, job):
     assert not [path for path in job(spark, sf0001).inputFiles() if "invoice_lines" in path]
+
+
+def test_coverage_reads_the_universes_it_wrote_once(spark, sf0001, monkeypatch):
+    read, lists = [], store_evaluation.model_lists
+    monkeypatch.setattr(store_evaluation, "model_lists", lambda inputs, model, k: read.append(store_evaluation.model_universe(inputs, model)) or lists(inputs, model, k))
+    rows = {r["model"]: r for r in store_evaluation.catalogue_coverage(spark, sf0001).collect()}
+    assert set(rows) == set(store_evaluation.STORE_MODELS) and all(0 < r["recommended"] <= r["universe"] for r in rows.values() if r["model"] != "user_cf")
+    assert len(read) == 4 and all("_universe-" in path for universe in read for path in universe.inputFiles())

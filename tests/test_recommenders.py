@@ -108,6 +108,20 @@ def test_item_cf_keeps_zero_and_minus_one_entries(spark):
     assert got == [("s2", 0.5), ("s3", 0.0), ("s1", -1.0)]
 
 
+def test_cf_searches_work_out_their_cases_once(spark, monkeypatch):
+    written, write = {}, store_recs.cut_lineage
+    monkeypatch.setattr(store_recs, "cut_lineage", lambda df, purpose: written.setdefault(purpose, write(df, purpose)))
+    cases = spark.createDataFrame([("c1", ["s1"], ["s2"]), ("c2", ["s1", "s2"], ["s3", None]), ("c3", ["s1"], []), (None, ["s1"], ["s2"]), ("c5", ["s9"], ["s1"])], CASES)
+    visits = spark.createDataFrame([("c1", "s1", 1), ("c2", "s1", 1), ("c2", "s2", 2), ("c3", "s1", 3), (None, "s2", 1)], "customer_id string, store_id string, visits bigint")
+    universe = visits.select("store_id")
+    sims = spark.createDataFrame([("s1", "s2", 0.5), ("s2", "s1", 0.5)], "store_a string, store_b string, cosine double")
+    by_items = store_recs.item_cf_eval_topk(cases, universe, sims, 1).collect()
+    by_users = store_recs.user_cf_eval_topk(cases, visits).collect()
+    assert [tuple(r) for r in by_items] == [("c1", 1, "s2", 0.5)]
+    assert [tuple(r)[:3] for r in by_users] == [("c1", 1, "s2")]
+    assert {purpose: [r["customer_id"] for r in df.collect()] for purpose, df in written.items()} == {"item_cf_cases": ["c1"], "user_cf_cases": ["c1"]}
+
+
 def test_popularity_cut_at_twice_k_before_removing_visits(spark):
     cases = spark.createDataFrame([("c1", ["s1", "s2"], ["s5"]), ("c2", ["s9"], ["s1"])], CASES)
     popularity = spark.createDataFrame([(f"s{i}", 10 - i, i) for i in range(1, 6)],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.similarity import (SCORE_DECIMALS, _assign_blocks, _stable_top, n_blocks, profile_cosine_topk,
                                           sparse_cosine, top_k_per_group)
+from vitrina.session import cut_lineage
 
 SEGMENT_MIN_CUSTOMERS = 20
 SETS_AT_ONCE = 1024  # sets of train stores that are scored together against a block of stores
@@ -46,7 +47,8 @@ def item_cf_eval_topk(cases: DataFrame, universe: DataFrame, similarity: DataFra
     """
     stores = universe.select("store_id").distinct()
     kept = cases_with_store_in(cases_with_store_in(cases, stores, "train_stores"), stores, "new_stores")
-    kept = kept.select("customer_id", "train_stores", F.sha2(F.to_json("train_stores"), 256).alias("set_id"))
+    # Written once, as the sets are counted, scored and joined back to their cases.
+    kept = cut_lineage(kept.select("customer_id", "train_stores", F.sha2(F.to_json("train_stores"), 256).alias("set_id")), "item_cf_cases")
     sets = kept.select("set_id", "train_stores").dropDuplicates(["set_id"])
     sims = similarity.select(F.col("store_a"), F.col("store_b").alias("store_id"), "cosine")
     # Universe stores with their similarity column (stores without pairs keep one null row).
@@ -112,7 +114,8 @@ def user_cf_eval_topk(cases: DataFrame, visits: DataFrame, k: int = 10, n_neighb
     Only stores outside the case's train stores with a positive score are
     ranked (ties by store id). A kept case may get no rows.
     """
-    kept = user_cf_cases(cases, visits).select("customer_id")
+    # Written once, as every round of the neighbour search reads them.
+    kept = cut_lineage(user_cf_cases(cases, visits).select("customer_id"), "user_cf_cases")
     neighbours = customer_neighbours(visits, n_neighbours, queries=kept)
     theirs = visits.select(F.col("customer_id").alias("neighbour_id"), "store_id")
     own = visits.select("customer_id", "store_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import interactions, metrics, store_recs
 from vitrina.plans.inputs import Inputs, write_json_document
+from vitrina.session import cut_lineage
 
 DEFAULT_K = 10
 STORE_MODELS = ["item_cf", "user_cf", "popularity", "demographic"]
@@ -157,6 +158,13 @@ def model_lists(inputs: Inputs, model: str, k: int) -> DataFrame:
             "demographic": demographic_lists}[model](inputs, k)
 
 
+def write_universes(inputs: Inputs) -> Inputs:
+    """Write the stores of both train matrices once, for a job whose models each read them several times."""
+    inputs.store_universe = cut_lineage(inputs.store_universe, "store_universe")
+    inputs.visit_universe = cut_lineage(inputs.visit_universe, "visit_universe")
+    return inputs
+
+
 def model_universe(inputs: Inputs, model: str) -> DataFrame:
     return inputs.store_universe if model in ("item_cf", "popularity") else inputs.visit_universe
 
@@ -238,7 +246,7 @@ def item_cf_evaluation(spark: SparkSession, data_dir: str, output: str | None =
 
 def catalogue_coverage(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Share of each store model's universe appearing in any of its lists."""
-    inputs = Inputs(spark, data_dir).materialise(*MATERIALISED_FOR_STORE_MODELS)
+    inputs = write_universes(Inputs(spark, data_dir).materialise(*MATERIALISED_FOR_STORE_MODELS))
     rows = []
     for model in STORE_MODELS:
         recommended = model_lists(inputs, model, k).select("store_id").distinct().count()

@@ -45,6 +45,27 @@ def test_popularity_is_ranked_once_for_all_k(spark, sf0001, monkeypatch):
     assert [row[2] for row in rows] == offline.SWEEP_KS and len(ranked) == 1
 
 
+def test_best_models_share_ties_and_need_no_join(spark):
+    names = ["precision", "recall", "ndcg", "hit_rate", "coverage", "diversity", "novelty"]
+    sweep = spark.createDataFrame(
+        [("user_cf", 3, *[0.5] * 6, None), ("item_cf", 3, *[0.5] * 5, 0.7, None), ("popularity", 3, 0.2, None, float("nan"), *[0.0] * 3, None),
+         ("content", 3, *[0.1] * 6, 2.0), ("content", 5, *[None] * 7)], f"model string, k int, {', '.join(f'{name} double' for name in names)}")
+    best = offline.best_per_metric(sweep)
+    found = {(r["level"], r["k"], r["metric"]): (r["best_value"], r["best_models"]) for r in best.collect()}
+    assert len(found) == 3 * 7 and found["store", 3, "precision"] == (0.5, ["item_cf", "user_cf"]) and found["store", 3, "diversity"] == (0.7, ["item_cf"])
+    assert found["store", 3, "novelty"] == (0.0, ["item_cf", "popularity", "user_cf"]) and found["store", 3, "ndcg"][1] == ["popularity"]
+    assert found["product", 3, "novelty"] == (2.0, ["content"]) and found["product", 5, "recall"] == (0.0, ["content"])
+    assert "Join" not in best._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cases_are_written_once_for_their_relevant_stores(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    inputs = store_evaluation.write_universes(inputs.materialise("cases", "store_product_train", "customer_store_train"))
+    for model in store_evaluation.STORE_MODELS:
+        for frame in store_evaluation.model_cases(inputs, model):
+            assert {path.rsplit("/", 2)[1].rsplit("-", 1)[0] for path in frame.inputFiles()} <= {"evaluated_cases", "store_universe", "visit_universe"}
+
+
 def test_look_ups_read_what_was_stored(spark, sf0001, evaluated, monkeypatch):
     monkeypatch.setattr(offline, "offline_evaluation", None)  # nothing may be evaluated again
     path, rows = evaluated

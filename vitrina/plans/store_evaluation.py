evaluation_dashboard_best: read stores and cases once per model

Symptom: The sweep behind the dashboard read the train matrices and selected each model's test cases again for every measure.
Evidence: Counting the cases, finding the relevant stores and marking the hits each repeated the selection from the matrices. Lists were repeated for every k before their hits were marked. The maxima joined the sweep's rows to themselves.
Fix: The stores of both matrices and each model's cases are written once, hits are marked before the lists are cut at every k, and the maxima come from a window without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3394 -> 2495 s, shuffle 12.65 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 10.45 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 507 -> 507 MB; at 6 GB of input CPU 14685 -> 9925 s, shuffle 94.76 -> 62.07 GB, spill 1.14 -> 0.87 GB, read 84.70 -> 62.57 GB, longest task 144 -> 122 s, peak JVM execution memory of a task 898 -> 898 MB; with hot keys, at 1 GB of input CPU 4023 -> 3180 s, shuffle 15.53 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 10.83 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -134,7 +134,7 @@ def random_store_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 # Evaluated cases, relevance and metrics ----------------------------------------
 
 def model_cases(inputs: Inputs, model: str) -> tuple[DataFrame, DataFrame]:
-    """(kept cases, relevant pairs) of a store model, as each model defines them."""
+    """(kept cases, relevant pairs) of a store model, as each model defines them; the cases are written once for both."""
     if model == "item_cf":
         universe = inputs.store_universe
         kept = store_recs.cases_with_store_in(
@@ -150,10 +150,11 @@ def model_cases(inputs: Inputs, model: str) -> tuple[DataFrame, DataFrame]:
         kept = store_recs.cases_with_store_in(inputs.cases, universe, "new_stores")
     else:
         raise ValueError(f"unknown store model {model}")
-    return kept.select("customer_id", "new_stores"), store_recs.relevant_in_universe(kept, universe)
+    kept = cut_lineage(kept.select("customer_id", "new_stores"), "evaluated_cases")
+    return kept, store_recs.relevant_in_universe(kept, universe)
 
 
-def model_lists(inputs: Inputs, model: str, k: int) -> DataFrame:
+def model_lists(inputs: Inputs, model: str, k: int | list[int]) -> DataFrame:
     return {"item_cf": item_cf_lists, "user_cf": user_cf_lists, "popularity": popularity_lists,
             "demographic": demographic_lists}[model](inputs, k)
 
